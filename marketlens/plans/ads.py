@@ -23,7 +23,9 @@ from marketlens.operators import ads as ops
 from marketlens.sources.schemas import AD_MEASURES
 from marketlens.sources.tables import load, read_table
 
-_POSITIVE_DELIVERY = (F.col("clicks") > 0) & (F.col("spend") > 0) & (F.col("impressions") > 0)
+def _positive_delivery():
+    """Rows with clicks, spend and impressions all above 0 (NULL fails)."""
+    return (F.col("clicks") > 0) & (F.col("spend") > 0) & (F.col("impressions") > 0)
 
 
 def _kpis(places: dict[str, int], guard: str = "none", sp="sp", impr="impr", clc="clc",
@@ -39,7 +41,7 @@ def _kpis(places: dict[str, int], guard: str = "none", sp="sp", impr="impr", clc
 
 def daily_campaign_kpis(fb: DataFrame) -> DataFrame:
     """Daily totals and KPIs per first-channel campaign over rows with positive delivery."""
-    sums = ops.sum_measures(fb.where(_POSITIVE_DELIVERY), ["campaign_id", "ad_date"],
+    sums = ops.sum_measures(fb.where(_positive_delivery()), ["campaign_id", "ad_date"],
                             {"spend": "sp", "impressions": "impr", "clicks": "clc", "value": "val"})
     return (sums.select("campaign_id", "ad_date", "sp", "impr", "clc", "val",
                         *_kpis({"cpc": 1, "cpm": 1, "ctr": 2, "romi": 1}))
@@ -73,7 +75,7 @@ def ads_cross_channel_kpis(spark: SparkSession, root: str) -> DataFrame:
                             "google_ads_basic_daily")
     rows = ops.unify_channels(fb, google, ["ad_date", "campaign_name", *AD_MEASURES],
                               campaigns=camp)
-    sums = ops.sum_measures(rows.where(_POSITIVE_DELIVERY), ["ad_date", "campaign_name"],
+    sums = ops.sum_measures(rows.where(_positive_delivery()), ["ad_date", "campaign_name"],
                             {"spend": "sp", "impressions": "impr", "clicks": "clc", "value": "val"})
     return (sums.select("ad_date", "campaign_name", "sp", "impr", "clc", "val",
                         *_kpis({"cpc": 1, "cpm": 1, "ctr": 3, "romi": 1}))

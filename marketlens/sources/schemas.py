@@ -5,8 +5,6 @@ across files, lets the Parquet reader prune nested fields, and makes a file
 with a drifted schema fail at scan time instead of deep inside a query.
 """
 
-from pyspark.sql.types import StructType
-
 AD_MEASURES = ["spend", "impressions", "reach", "clicks", "leads", "value"]
 
 _AD_MEASURES_DDL = ", ".join(f"{m} BIGINT" for m in AD_MEASURES)
@@ -37,4 +35,5 @@ DDL = {
     "games_paid_users": "user_id BIGINT, age INT, language STRING",
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in DDL.items()}
+# Schemas as DDL strings; ``DataFrameReader.schema`` parses them in the JVM.
+SCHEMAS: dict[str, str] = dict(DDL)

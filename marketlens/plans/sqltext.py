@@ -39,7 +39,7 @@ def utm(url: str, decode: bool = True) -> str:
 
 def param(key: str, slot: str, params: str = "event_params") -> str:
     """First ``event_params`` entry's slot for ``key``."""
-    return f"(list_filter({params}, p -> p.key = '{key}')[1]).value.{slot}"
+    return f"(list_filter({params}, lambda p: p.key = '{key}')[1]).value.{slot}"
 
 
 def event_date(col: str = "event_timestamp") -> str:
@@ -48,3 +48,8 @@ def event_date(col: str = "event_timestamp") -> str:
 
 def session_key(user: str = "user_pseudo_id") -> str:
     return f"({user} || CAST({param('ga_session_id', 'int_value')} AS VARCHAR))"
+
+
+def dround(x: str, places: int) -> str:
+    """Round a DOUBLE half away from zero on its shortest decimal text, as Spark's ``round`` does."""
+    return (f"CAST(round(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38,12)), {places}) AS DOUBLE)")

@@ -396,17 +396,21 @@ def web_user_summary(spark: SparkSession, root: str) -> DataFrame:
 def web_purchase_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily purchases, buyers, revenue and average order value per acquisition channel."""
     ev = _events(spark, root).where(F.col("event_name") == "purchase")
+    # Amounts are summed as decimals so that the average is an exact quotient
+    # that does not depend on the order in which doubles were added.
+    amount = F.col("ecommerce.purchase_revenue").cast("decimal(20,6)")
     g = ev.groupBy(event_date().alias("event_date"),
                    F.col("traffic_source.source").alias("source"),
                    F.col("traffic_source.medium").alias("medium"),
                    F.col("traffic_source.name").alias("campaign")).agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count_distinct("user_pseudo_id").alias("buyers"),
-        F.coalesce(F.sum("ecommerce.purchase_revenue"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(amount), F.lit(0)).alias("_revenue"),
         F.count("ecommerce.purchase_revenue").alias("priced_purchases"))
-    return g.withColumn("avg_order_value", F.when(
-        F.col("priced_purchases") > 0,
-        F.round(F.col("revenue") / F.col("priced_purchases"), 2)))
+    return g.select("event_date", "source", "medium", "campaign", "purchases", "buyers",
+                    F.col("_revenue").cast("double").alias("revenue"), "priced_purchases",
+                    F.when(F.col("priced_purchases") > 0,
+                           ratio("_revenue", "priced_purchases", 2)).alias("avg_order_value"))
 
 
 def web_repeat_buyers(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,11 +30,19 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "marketlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the analysis defaults applied."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the analysis defaults applied.
+
+    ``checkpoint_dir`` names the shared folder for checkpoints and stored
+    job output; on a cluster it must be on shared storage.
+    """
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SESSION_DEFAULTS.items():
@@ -44,12 +53,17 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that persist tables or cut lineage write below it. The folder must be
-    on shared storage; nothing falls back to a machine-local path.
+    Jobs that persist tables or cut lineage write below it. On a cluster the
+    folder must be set and on shared storage; only a local-mode session
+    without one gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A local-mode session runs on one machine, so a fresh folder of its
+        # own is as shared as storage gets; clusters must name one.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

@@ -15,12 +15,11 @@ def data_dir(scale: str) -> str:
 def spark(tmp_path_factory):
     from marketlens.session import build_session
 
-    s = build_session("local[4]", app_name="marketlens-tests", shuffle_partitions=8)
+    s = build_session("local[4]", app_name="marketlens-tests", shuffle_partitions=8,
+                      checkpoint_dir=str(tmp_path_factory.mktemp("shared")))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = str(tmp_path_factory.mktemp("shared"))
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(s.sparkContext.getConf().get("spark.checkpoint.dir"))
     yield s
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -71,8 +72,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one job's stored output below the shared folder."""
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A folder for one job's stored output below the shared folder.
+
+    With ``source`` (the input location) the folder is specific to that
+    input, so state kept by incremental jobs never mixes two inputs.
+    """
+    if source is not None:
+        name = f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
     return os.path.join(shared_dir(spark), "marketlens", name)
 
 

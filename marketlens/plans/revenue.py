@@ -323,7 +323,8 @@ def revenue_payments_quality(spark: SparkSession, root: str, cutoff: dt.date = C
         F.sum(F.when(lang.isNull(), 1)).alias("null_language"),
         F.sum(F.when(lang != F.upper(F.trim(lang)), 1)).alias("unnormalised_language"),
         F.sum(F.when(F.col("_pid").isNull(), 1)).alias("never_paid"))
-    dup = per_id.agg(F.sum(F.col("_k") - 1).alias("repeated_user_id"))
+    dup = per_id.agg(F.sum("_k").alias("total"),
+                     F.sum(F.col("_k") - 1).alias("repeated_user_id"))
 
     def stack(df, table, names):
         arr = F.array(*[F.struct(F.lit(c).alias("check_name"),
@@ -337,8 +338,7 @@ def revenue_payments_quality(spark: SparkSession, root: str, cutoff: dt.date = C
     pay_out = stack(pay, "games_payments",
                     ["repeated_row", "null_amount", "non_positive_amount", "unknown_user",
                      "on_or_after_cutoff", "several_games_in_month"])
-    usr_full = usr.join(dup)  # both sides are single-row global aggregates
-    usr_out = stack(usr_full, "games_paid_users",
-                    ["repeated_user_id", "null_age", "null_language", "unnormalised_language",
-                     "never_paid"])
-    return pay_out.unionByName(usr_out)
+    dup_out = stack(dup, "games_paid_users", ["repeated_user_id"])
+    usr_out = stack(usr, "games_paid_users",
+                    ["null_age", "null_language", "unnormalised_language", "never_paid"])
+    return pay_out.unionByName(dup_out).unionByName(usr_out)

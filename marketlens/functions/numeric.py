@@ -20,18 +20,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ratio_decimal(num, den, places: int, scale: int = 1) -> Column:
-    """``round(scale * num / den, places)`` as an exact decimal; NULL when ``den`` is 0 or NULL."""
-    n = _col(num).cast(_WORK)
+def ratio_decimal(num, den, places: int, scale: int = 1, num_type: str = _WORK,
+                  den_type: str = _WORK) -> Column:
+    """``round(scale * num / den, places)`` as an exact decimal; NULL when ``den`` is 0 or NULL.
+
+    The default working types suit integer-valued inputs. For a numerator
+    with more places (such as summed prices) pass ``num_type="decimal(28,6)"``
+    and ``den_type="decimal(20,0)"``: narrow inputs keep 16 places in the
+    quotient, so it is never rounded twice.
+    """
+    n = _col(num).cast(num_type)
     if scale != 1:
-        n = (n * F.lit(scale)).cast(_WORK)
-    q = F.try_divide(n, _col(den).cast(_WORK))
+        n = (n * F.lit(scale)).cast(num_type)
+    q = F.try_divide(n, _col(den).cast(den_type))
     return F.round(q, places)
 
 
-def ratio(num, den, places: int, scale: int = 1) -> Column:
+def ratio(num, den, places: int, scale: int = 1, num_type: str = _WORK,
+          den_type: str = _WORK) -> Column:
     """``ratio_decimal`` as a double, the type reports carry."""
-    return ratio_decimal(num, den, places, scale).cast("double")
+    return ratio_decimal(num, den, places, scale, num_type, den_type).cast("double")
 
 
 def change_ratio(current, previous, places: int = 2) -> Column:

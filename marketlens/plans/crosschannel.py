@@ -61,9 +61,9 @@ def ads_web_campaign_return(spark: SparkSession, root: str) -> DataFrame:
     j = ad.join(web, ["month", "campaign"], "full")
     rev = F.coalesce(F.col("revenue"), F.lit(0).cast(_AMOUNT))
     spend = F.coalesce(F.col("ad_spend"), F.lit(0))
-    roas = F.round(F.try_divide(rev.cast("decimal(30,6)") * 100, spend.cast("decimal(24,4)")), 4)
+    roas = ratio(rev, spend, 4, scale=100, num_type="decimal(28,6)", den_type="decimal(20,0)")
     return j.select("month", "campaign", spend.cast("bigint").alias("ad_spend"),
                     F.coalesce("sessions", F.lit(0)).alias("sessions"),
                     F.coalesce("purchases", F.lit(0)).alias("purchases"),
                     rev.cast("double").alias("revenue"),
-                    F.when(spend != 0, roas.cast("double")).alias("roas"))
+                    F.when(spend != 0, roas).alias("roas"))

@@ -410,7 +410,8 @@ def web_purchase_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     return g.select("event_date", "source", "medium", "campaign", "purchases", "buyers",
                     F.col("_revenue").cast("double").alias("revenue"), "priced_purchases",
                     F.when(F.col("priced_purchases") > 0,
-                           ratio("_revenue", "priced_purchases", 2)).alias("avg_order_value"))
+                           ratio("_revenue", "priced_purchases", 2, num_type="decimal(28,6)",
+                                 den_type="decimal(20,0)")).alias("avg_order_value"))
 
 
 def web_repeat_buyers(spark: SparkSession, root: str) -> DataFrame:

@@ -75,23 +75,30 @@ def lifecycle(monthly: DataFrame, cutoff: dt.date, key: str | list[str] = "user_
     ``monthly`` has one row per key and ``payment_month`` with ``revenue``.
     Statuses come from the full history; rows on or after ``cutoff`` are
     dropped afterwards. ``carry`` columns are copied onto churned rows.
+
+    Each paying month emits itself and, after a lapse, its churned row with a
+    row-local ``explode``, so the rows stay partitioned by the key and the
+    ledger windows that follow need no further shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     carry = carry or []
     w = Window.partitionBy(*keys).orderBy("payment_month")
-    hist = monthly.select(
-        *keys, *carry, "payment_month", "revenue",
-        F.lag("payment_month").over(w).alias("_prev_month"),
-        F.lead("payment_month").over(w).alias("_next_month"))
+    prev_month = F.lag("payment_month").over(w)
+    next_month = F.lead("payment_month").over(w)
+    hist = monthly.select(*keys, *carry, "payment_month", "revenue",
+                          prev_month.alias("_prev_month"), next_month.alias("_next_month"))
     status = (F.when(F.col("_prev_month").isNull(), F.lit("new"))
               .when(months_between("payment_month", "_prev_month") > 1, F.lit("back"))
               .otherwise(F.lit("active")))
-    paying = hist.select(*keys, *carry, "payment_month", "revenue", status.alias("status"))
     lapse = F.col("_next_month").isNull() | (months_between("_next_month", "payment_month") > 1)
-    churned = hist.where(lapse).select(
-        *keys, *carry, F.add_months("payment_month", 1).alias("payment_month"),
-        F.lit(None).cast(MONEY).alias("revenue"), F.lit("churned").alias("status"))
-    return (paying.unionByName(churned)
+    paying = F.struct(F.col("payment_month").alias("m"), F.col("revenue").alias("r"),
+                      status.alias("s"))
+    churned = F.struct(F.add_months("payment_month", 1).alias("m"),
+                       F.lit(None).cast(MONEY).alias("r"), F.lit("churned").alias("s"))
+    rows = F.when(lapse, F.array(paying, churned)).otherwise(F.array(paying))
+    return (hist.select(*keys, *carry, F.explode(rows).alias("_row"))
+            .select(*keys, *carry, F.col("_row.m").alias("payment_month"),
+                    F.col("_row.r").cast(MONEY).alias("revenue"), F.col("_row.s").alias("status"))
             .where(F.col("payment_month") < F.lit(cutoff)))
 
 
@@ -149,10 +156,16 @@ def user_ledger(payments: DataFrame, users: DataFrame, cutoff: dt.date) -> DataF
     monthly = with_user_attributes(user_month_revenue(payments), users)
     life = lifecycle(monthly, cutoff, carry=["age", "language"])
     moved = ledger_movements(life)
-    value = cumulative_revenue_by_month(moved)
-    acquired = acquisition_numbers(moved)
+    # One row per calendar month before the cutoff: a size bound that does
+    # not grow with users or payments, so this side is broadcast.
+    value = F.broadcast(cumulative_revenue_by_month(moved))
+    # Every user has at most one new row, so joining on the user alone keeps
+    # the ledger in its user partitioning.
+    acquired = acquisition_numbers(moved).withColumnRenamed("payment_month", "_acq_month")
     out = (moved.join(value, "payment_month", "left")
-           .join(acquired, ["user_id", "payment_month"], "left"))
+           .join(acquired, "user_id", "left")
+           .withColumn("user_for_ltv", F.when(F.col("payment_month") == F.col("_acq_month"),
+                                              F.col("user_for_ltv"))))
     return out.select(
         "payment_month", "user_id", "age", "status",
         F.col("revenue").cast(MONEY).alias("revenue_amount_usd"), "language",

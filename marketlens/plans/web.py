@@ -338,31 +338,35 @@ def web_shard_profile(spark: SparkSession, root: str, start: str | None = None,
 
 
 def web_param_key_profile(spark: SparkSession, root: str) -> DataFrame:
-    """How often each event-parameter key occurs, in which value slot, and repeated within an event."""
-    ev = _events(spark, root)
+    """How often each event-parameter key occurs, in which value slot, and repeated within an event.
 
-    def per_key(k):
-        entries = F.filter("event_params", lambda p: p["key"].eqNullSafe(k))
-        vals = lambda slot: F.size(F.filter(entries, lambda p: p["value"][slot].isNotNull()))
-        empty = F.size(F.filter(entries, lambda p: p["value"]["string_value"].isNull()
-                                & p["value"]["int_value"].isNull()
-                                & p["value"]["float_value"].isNull()))
-        return F.struct(k.alias("key"), F.size(entries).alias("entries"),
-                        vals("string_value").alias("string_values"),
-                        vals("int_value").alias("int_values"),
-                        vals("float_value").alias("float_values"),
-                        empty.alias("empty_entries"))
-
-    keys = F.array_distinct(F.transform("event_params", lambda p: p["key"]))
-    per_event = ev.select("event_name", F.explode(F.transform(keys, per_key)).alias("k"))
-    return per_event.groupBy(F.col("k.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("events_with_key"),
-        F.sum("k.entries").cast("bigint").alias("entries"),
-        F.sum("k.string_values").cast("bigint").alias("string_values"),
-        F.sum("k.int_values").cast("bigint").alias("int_values"),
-        F.sum("k.float_values").cast("bigint").alias("float_values"),
-        F.sum("k.empty_entries").cast("bigint").alias("empty_entries"),
-        F.count(F.when(F.col("k.entries") > 1, 1)).alias("repeated_in_event"),
+    Entries are exploded with their position; an entry is its key's first
+    in the event when no earlier entry has the same key, which lets events
+    be counted per key without a row id or a second grouping.
+    """
+    ev = _events(spark, root).select("event_name", "event_params")
+    keys = F.transform("event_params", lambda p: p["key"])
+    entries = ev.select("event_name", keys.alias("_keys"),
+                        F.posexplode("event_params").alias("_pos", "_e"))
+    key = F.col("_e.key")
+    same = F.size(F.filter("_keys", lambda k: k.eqNullSafe(key)))
+    first = F.coalesce(F.array_position("_keys", key) - 1 == F.col("_pos"),
+                       F.col("_pos") == F.array_position(F.transform(
+                           "_keys", lambda k: k.isNull()), F.lit(True)) - 1)
+    v = F.col("_e.value")
+    flat = entries.select("event_name", key.alias("key"), first.alias("_first"),
+                          same.alias("_same"),
+                          v["string_value"].isNotNull().cast("int").alias("_s"),
+                          v["int_value"].isNotNull().cast("int").alias("_i"),
+                          v["float_value"].isNotNull().cast("int").alias("_f"))
+    return flat.groupBy("key").agg(
+        F.count(F.when(F.col("_first"), 1)).alias("events_with_key"),
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("_s").cast("bigint").alias("string_values"),
+        F.sum("_i").cast("bigint").alias("int_values"),
+        F.sum("_f").cast("bigint").alias("float_values"),
+        F.count(F.when((F.col("_s") + F.col("_i") + F.col("_f")) == 0, 1)).alias("empty_entries"),
+        F.count(F.when(F.col("_first") & (F.col("_same") > 1), 1)).alias("repeated_in_event"),
         F.count_distinct("event_name").alias("event_names"))
 
 

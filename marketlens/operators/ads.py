@@ -75,8 +75,8 @@ def zero_fill(df: DataFrame, measures: Sequence[str] = AD_MEASURES) -> DataFrame
     return df.fillna(0, subset=list(measures))
 
 
-def with_utm(df: DataFrame, decode: bool = True, url_col: str = "url_parameters",
-             name: str = "utm_campaign") -> DataFrame:
+def attribute_utm_campaign(df: DataFrame, url_col: str = "url_parameters", decode: bool = True,
+                           name: str = "utm_campaign") -> DataFrame:
     """Label each row with its normalised UTM campaign (decoded or raw)."""
     return df.withColumn(name, utm_campaign(url_col, decode))
 
@@ -129,13 +129,36 @@ def kpi(kind: str, spend: str, impressions: str | None = None, clicks: str | Non
     return out
 
 
-def best_by_romi(df: DataFrame, key: str, k: int = 1, romi: str = "romi") -> DataFrame:
-    """The ``k`` groups with the highest ROMI: NULL ROMI first, ties by ``key`` ascending.
+def ad_kpis(df: DataFrame, keys: Sequence, places: dict[str, int],
+            names: dict[str, str] | None = None, guard: str = "none",
+            guards: dict[str, str] | None = None) -> DataFrame:
+    """Sum the measures per ``keys`` and derive the KPIs in ``places`` from the sums.
 
-    ``orderBy(...).limit(k)`` becomes a per-partition top-k followed by a
-    single merge of ``k`` rows per task, not a global sort.
+    ``names`` renames the four summed measures (spend, impressions, clicks,
+    value); KPIs are exact ratios of the sums rounded to ``places``.
     """
-    return df.orderBy(F.desc_nulls_first(romi), F.asc_nulls_last(key)).limit(k)
+    names = names or {"spend": "spend", "impressions": "impressions", "clicks": "clicks",
+                      "value": "value"}
+    sums = sum_measures(df, keys, names)
+    guards = guards or {}
+    cols = [kpi(k, names["spend"], names["impressions"], names["clicks"], names["value"], p,
+                guards.get(k, guard)).alias(k) for k, p in places.items()]
+    return sums.select(*sums.columns, *cols)
+
+
+def top_by_romi(df: DataFrame, key: str, min_spend: int, k: int = 1,
+                spend_name: str = "spend", romi_places: int = 1) -> DataFrame:
+    """The ``k`` groups of ``key`` with the highest ROMI among those spending above ``min_spend``.
+
+    Sums are taken over all rows (partial aggregation first); ROMI is rounded
+    before ranking, NULL ROMI ranks first and ties go to the smaller key.
+    ``orderBy(...).limit(k)`` becomes a per-partition top-k and one small merge.
+    """
+    sums = df.groupBy(key).agg(F.sum("spend").alias(spend_name), F.sum("value").alias("_val"))
+    scored = (sums.where(F.col(spend_name) > F.lit(min_spend))
+              .select(key, spend_name,
+                      kpi("romi", spend_name, value="_val", places=romi_places).alias("romi")))
+    return scored.orderBy(F.desc_nulls_first("romi"), F.asc_nulls_last(key)).limit(k)
 
 
 def change_vs_previous_row(df: DataFrame, keys: Sequence[str], period: str,

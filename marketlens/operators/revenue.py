@@ -68,7 +68,7 @@ def with_user_attributes(df: DataFrame, users: DataFrame) -> DataFrame:
     return df.join(users.select("user_id", "age", "language"), "user_id", "left")
 
 
-def lifecycle(monthly: DataFrame, cutoff: dt.date, key: str | list[str] = "user_id",
+def lifecycle_status(monthly: DataFrame, cutoff: dt.date, key: str | list[str] = "user_id",
               carry: list[str] | None = None) -> DataFrame:
     """Paying months with their status, plus one generated churned row per lapse.
 
@@ -102,7 +102,7 @@ def lifecycle(monthly: DataFrame, cutoff: dt.date, key: str | list[str] = "user_
             .where(F.col("payment_month") < F.lit(cutoff)))
 
 
-def ledger_movements(life: DataFrame, key: str = "user_id") -> DataFrame:
+def mrr_movements(life: DataFrame, key: str = "user_id") -> DataFrame:
     """Per-row revenue movements from the user's previous ledger row.
 
     The previous row is the previous ledger row (churned rows included), so
@@ -146,6 +146,28 @@ def acquisition_numbers(ledger: DataFrame, key: str = "user_id") -> DataFrame:
     return global_row_number(new_rows, ["payment_month", key], "user_for_ltv")
 
 
+def monthly_user_revenue(payments: DataFrame, users: DataFrame) -> DataFrame:
+    """Payments summed per user and month with the user's age and language."""
+    return with_user_attributes(user_month_revenue(payments), users)
+
+
+def lifetime_measures(ledger: DataFrame) -> DataFrame:
+    """Add ``value_for_ltv`` (all users' revenue through the month) and ``user_for_ltv``.
+
+    The cumulative revenue is computed on one row per month, which bounds
+    its size by the calendar, so it is broadcast back. Every user has at most
+    one new row, so the acquisition numbers join on the user alone and the
+    ledger keeps its user partitioning.
+    """
+    value = F.broadcast(cumulative_revenue_by_month(ledger))
+    acquired = acquisition_numbers(ledger).withColumnRenamed("payment_month", "_acq_month")
+    return (ledger.join(value, "payment_month", "left")
+            .join(acquired, "user_id", "left")
+            .withColumn("user_for_ltv", F.when(F.col("payment_month") == F.col("_acq_month"),
+                                               F.col("user_for_ltv")))
+            .drop("_acq_month"))
+
+
 def user_ledger(payments: DataFrame, users: DataFrame, cutoff: dt.date) -> DataFrame:
     """The user-month ledger behind recurring-revenue KPIs.
 
@@ -153,19 +175,9 @@ def user_ledger(payments: DataFrame, users: DataFrame, cutoff: dt.date) -> DataF
     with status, revenue movements, lifetime row number, cumulative revenue
     of all users through the month and the acquisition number of new rows.
     """
-    monthly = with_user_attributes(user_month_revenue(payments), users)
-    life = lifecycle(monthly, cutoff, carry=["age", "language"])
-    moved = ledger_movements(life)
-    # One row per calendar month before the cutoff: a size bound that does
-    # not grow with users or payments, so this side is broadcast.
-    value = F.broadcast(cumulative_revenue_by_month(moved))
-    # Every user has at most one new row, so joining on the user alone keeps
-    # the ledger in its user partitioning.
-    acquired = acquisition_numbers(moved).withColumnRenamed("payment_month", "_acq_month")
-    out = (moved.join(value, "payment_month", "left")
-           .join(acquired, "user_id", "left")
-           .withColumn("user_for_ltv", F.when(F.col("payment_month") == F.col("_acq_month"),
-                                              F.col("user_for_ltv"))))
+    monthly = monthly_user_revenue(payments, users)
+    life = lifecycle_status(monthly, cutoff, carry=["age", "language"])
+    out = lifetime_measures(mrr_movements(life))
     return out.select(
         "payment_month", "user_id", "age", "status",
         F.col("revenue").cast(MONEY).alias("revenue_amount_usd"), "language",

@@ -21,7 +21,7 @@ from marketlens.functions.urls import landing_page
 FUNNEL_STEPS = ["session_start", "add_to_cart", "begin_checkout", "purchase"]
 
 
-def with_session(events: DataFrame) -> DataFrame:
+def with_session_key(events: DataFrame) -> DataFrame:
     """Add ``event_date``, ``session_id`` and ``session_key``."""
     return events.select("*", event_date().alias("event_date"),
                          session_id().alias("session_id"),
@@ -79,8 +79,12 @@ def visit_rate(step_count: str, base_count: str) -> Column:
     return F.coalesce(r.cast("double"), F.lit(0.0))
 
 
-def session_metrics(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per session: events, engaged flag, total engagement time, purchase flag and revenue."""
+def session_engagement(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per session: events, engaged flag, total engagement time, purchase flag and revenue.
+
+    ``events`` carries the per-event ``_engaged`` and ``_time`` columns of
+    ``engagement_columns``.
+    """
     is_purchase = F.col("event_name") == "purchase"
     return events.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("events"),
@@ -92,6 +96,11 @@ def session_metrics(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max("event_ts").alias("last_event_ts"))
 
 
+def extract_event_params(events: DataFrame, params: dict[str, tuple[str, str | None]]) -> DataFrame:
+    """Lift named parameters into columns: ``{column: (key, slot)}``; first entry wins."""
+    return events.select("*", *[event_param(k, slot).alias(c) for c, (k, slot) in params.items()])
+
+
 def engagement_columns() -> dict[str, Column]:
     """Per-event engagement value and engagement time (0 when missing)."""
     return {

@@ -39,13 +39,14 @@ def _kpis(places: dict[str, int], guard: str = "none", sp="sp", impr="impr", clc
     return cols
 
 
+_SHORT = {"spend": "sp", "impressions": "impr", "clicks": "clc", "value": "val"}
+
+
 def daily_campaign_kpis(fb: DataFrame) -> DataFrame:
     """Daily totals and KPIs per first-channel campaign over rows with positive delivery."""
-    sums = ops.sum_measures(fb.where(_positive_delivery()), ["campaign_id", "ad_date"],
-                            {"spend": "sp", "impressions": "impr", "clicks": "clc", "value": "val"})
-    return (sums.select("campaign_id", "ad_date", "sp", "impr", "clc", "val",
-                        *_kpis({"cpc": 1, "cpm": 1, "ctr": 2, "romi": 1}))
-            .orderBy(F.desc("ad_date"), F.asc_nulls_last("campaign_id")))
+    out = ops.ad_kpis(fb.where(_positive_delivery()), ["campaign_id", "ad_date"],
+                      {"cpc": 1, "cpm": 1, "ctr": 2, "romi": 1}, _SHORT)
+    return out.orderBy(F.desc("ad_date"), F.asc_nulls_last("campaign_id"))
 
 
 def ads_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -53,20 +54,10 @@ def ads_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     return daily_campaign_kpis(read_table(spark, root, "facebook_ads_basic_daily"))
 
 
-def top_by_spend_floor(rows: DataFrame, key: str, min_spend: int, spend_name: str = "spe",
-                       k: int = 1) -> DataFrame:
-    """Groups of ``key`` whose spend exceeds ``min_spend``, best ROMI first, ``k`` rows."""
-    sums = rows.groupBy(key).agg(F.sum("spend").alias(spend_name), F.sum("value").alias("_val"))
-    scored = (sums.where(F.col(spend_name) > F.lit(min_spend))
-              .select(key, spend_name,
-                      ops.kpi("romi", spend_name, value="_val", places=1).alias("romi")))
-    return ops.best_by_romi(scored, key, k)
-
-
 def ads_top_campaign(spark: SparkSession, root: str, min_spend: int = 500000) -> DataFrame:
     """The first-channel campaign with the highest ROMI among those spending above a floor."""
     fb = read_table(spark, root, "facebook_ads_basic_daily")
-    return top_by_spend_floor(fb, "campaign_id", min_spend)
+    return ops.top_by_romi(fb, "campaign_id", min_spend, spend_name="spe")
 
 
 def ads_cross_channel_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -75,11 +66,9 @@ def ads_cross_channel_kpis(spark: SparkSession, root: str) -> DataFrame:
                             "google_ads_basic_daily")
     rows = ops.unify_channels(fb, google, ["ad_date", "campaign_name", *AD_MEASURES],
                               campaigns=camp)
-    sums = ops.sum_measures(rows.where(_positive_delivery()), ["ad_date", "campaign_name"],
-                            {"spend": "sp", "impressions": "impr", "clicks": "clc", "value": "val"})
-    return (sums.select("ad_date", "campaign_name", "sp", "impr", "clc", "val",
-                        *_kpis({"cpc": 1, "cpm": 1, "ctr": 3, "romi": 1}))
-            .orderBy(F.desc("ad_date"), F.asc_nulls_last("campaign_name")))
+    out = ops.ad_kpis(rows.where(_positive_delivery()), ["ad_date", "campaign_name"],
+                      {"cpc": 1, "cpm": 1, "ctr": 3, "romi": 1}, _SHORT)
+    return out.orderBy(F.desc("ad_date"), F.asc_nulls_last("campaign_name"))
 
 
 def ads_top_adset(spark: SparkSession, root: str, min_spend: int = 500000) -> DataFrame:
@@ -87,7 +76,7 @@ def ads_top_adset(spark: SparkSession, root: str, min_spend: int = 500000) -> Da
     fb, adsets, google = load(spark, root, "facebook_ads_basic_daily", "facebook_adset",
                               "google_ads_basic_daily")
     rows = ops.unify_channels(fb, google, ["adset_name", "spend", "value"], adsets=adsets)
-    return top_by_spend_floor(rows, "adset_name", min_spend)
+    return ops.top_by_romi(rows, "adset_name", min_spend, spend_name="spe")
 
 
 def ads_best_adset_in_best_campaign(spark: SparkSession, root: str,
@@ -97,7 +86,7 @@ def ads_best_adset_in_best_campaign(spark: SparkSession, root: str,
                                     "facebook_adset", "google_ads_basic_daily")
     rows = ops.unify_channels(fb, google, ["campaign_name", "adset_name", "spend", "value"],
                               campaigns=camp, adsets=adsets)
-    best = (top_by_spend_floor(rows, "campaign_name", min_spend, spend_name="campaign_spend")
+    best = (ops.top_by_romi(rows, "campaign_name", min_spend, spend_name="campaign_spend")
             .select(F.col("campaign_name").alias("_best"), "campaign_spend",
                     F.col("romi").alias("campaign_romi")))
     # The one-row side joins null-safely, so a NULL campaign name can win too.
@@ -119,20 +108,16 @@ def _utm_rows(spark: SparkSession, root: str, decode: bool, fill: bool) -> DataF
                               campaigns=camp, adsets=adsets)
     if fill:
         rows = ops.zero_fill(rows)
-    return ops.with_utm(rows, decode=decode)
+    return ops.attribute_utm_campaign(rows, decode=decode)
 
 
 def ads_utm_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily spend, totals and guarded KPIs per decoded, lower-cased UTM campaign, both channels."""
     rows = _utm_rows(spark, root, decode=True, fill=True)
-    sums = ops.sum_measures(rows, ["ad_date", "utm_campaign"],
-                            {"spend": "ad_spend", "impressions": "total_impressions",
-                             "clicks": "total_clicks", "value": "total_value"})
-    kp = _kpis({"cpc": 1, "cpm": 1, "ctr": 3, "romi": 1}, guard="positive", sp="ad_spend",
-               impr="total_impressions", clc="total_clicks", val="total_value")
-    return (sums.select("ad_date", "utm_campaign", "ad_spend", "total_impressions",
-                        "total_clicks", "total_value", *kp)
-            .orderBy("ad_date", F.asc_nulls_last("utm_campaign")))
+    out = ops.ad_kpis(rows, ["ad_date", "utm_campaign"], {"cpc": 1, "cpm": 1, "ctr": 3, "romi": 1},
+                      {"spend": "ad_spend", "impressions": "total_impressions",
+                       "clicks": "total_clicks", "value": "total_value"}, guard="positive")
+    return out.orderBy("ad_date", F.asc_nulls_last("utm_campaign"))
 
 
 _MONTHLY_OUT = ["ad_month", "utm_campaign", "spend", "impressions", "reach", "clicks", "value",

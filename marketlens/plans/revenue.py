@@ -67,8 +67,7 @@ def revenue_monthly_kpis(spark: SparkSession, root: str, cutoff: dt.date = CUTOF
 def revenue_user_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, payment count and games per user and calendar month, with user attributes."""
     payments, users = load(spark, root, "games_payments", "games_paid_users")
-    monthly = rv.user_month_revenue(payments)
-    return rv.with_user_attributes(monthly, users).select(
+    return rv.monthly_user_revenue(payments, users).select(
         "user_id", "payment_month", "revenue", "payments", "games", "age", "language")
 
 

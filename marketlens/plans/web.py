@@ -152,7 +152,7 @@ def session_table(events: DataFrame) -> DataFrame:
                          F.col("ecommerce.purchase_revenue").alias("purchase_revenue"),
                          *[c.alias(n) for n, c in wops.engagement_columns().items()])
     flat = flat.where(F.col("ga_session_id").isNotNull())
-    m = wops.session_metrics(flat, ["user_pseudo_id", "ga_session_id"])
+    m = wops.session_engagement(flat, ["user_pseudo_id", "ga_session_id"])
     return m.select("user_pseudo_id", "ga_session_id",
                     concat_key("user_pseudo_id", "ga_session_id").alias("user_session_id"),
                     "events", F.col("engaged").cast("int").alias("engaged"),

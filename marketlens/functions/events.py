@@ -43,20 +43,19 @@ def session_key(user="user_pseudo_id", params="event_params") -> Column:
     return concat_key(user, session_id(params))
 
 
-def engaged_value(params="event_params") -> Column:
+def engaged_value(params="event_params", default: int | None = 0) -> Column:
     """Engagement value of an event from its first ``session_engaged`` entry.
 
     The string slot read as an integer (unreadable text counts as missing),
     else the integer slot, else the float slot rounded half away from zero,
-    else 0. Events without the entry give 0.
+    else ``default`` (0 for session sums; NULL to keep "no readable value").
     """
     v = event_param("session_engaged", None, params)
-    return F.coalesce(
-        v["string_value"].try_cast("bigint"),
-        v["int_value"],
-        F.round(v["float_value"], 0).try_cast("bigint"),
-        F.lit(0).cast("bigint"),
-    )
+    parts = [v["string_value"].try_cast("bigint"), v["int_value"],
+             F.round(v["float_value"], 0).try_cast("bigint")]
+    if default is not None:
+        parts.append(F.lit(default).cast("bigint"))
+    return F.coalesce(*parts)
 
 
 def event_ts(col="event_timestamp") -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numeric import ratio
 from marketlens.functions.urls import utm_campaign, utm_capture
 from marketlens.operators import ads as ops
+from marketlens.operators.ranking import top_k_per_group
 from marketlens.sources.schemas import AD_MEASURES
 from marketlens.sources.tables import load, read_table
 
@@ -224,11 +225,11 @@ def ads_top_campaigns_monthly(spark: SparkSession, root: str, k: int = 3,
             .agg(F.sum("spend").alias("spend"), F.sum("value").alias("_val"))
             .where(F.col("spend") > F.lit(min_spend))
             .withColumn("romi", ops.kpi("romi", "spend", value="_val", places=1)))
-    w = Window.partitionBy("ad_month").orderBy(F.desc_nulls_first("romi"),
-                                               F.asc_nulls_last("campaign_name"))
-    return (sums.withColumn("rank_in_month", F.row_number().over(w))
-            .where(F.col("rank_in_month") <= k)
-            .select("ad_month", "rank_in_month", "campaign_name", "spend", "romi"))
+    top = top_k_per_group(sums, ["ad_month"], [F.desc_nulls_first("romi"),
+                                               F.asc_nulls_last("campaign_name")], k,
+                          rank_name="rank_in_month", salt_key="campaign_name")
+    return top.select("ad_month", F.col("rank_in_month").cast("int").alias("rank_in_month"),
+                      "campaign_name", "spend", "romi")
 
 
 def utm_attribution(fb: DataFrame, google: DataFrame) -> DataFrame:

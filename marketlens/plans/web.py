@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.events import (
-    concat_key, engaged_value, event_date, event_param, event_ts, param_count, session_id,
-    session_key)
+    concat_key, engaged_value, event_date, event_param, event_ts, session_id, session_key)
 from marketlens.functions.numeric import ratio
 from marketlens.functions.stats import pearson
 from marketlens.functions.urls import landing_page
@@ -176,7 +175,7 @@ def event_params_flat(events: DataFrame) -> DataFrame:
         event_param("ga_session_number", "int_value").alias("ga_session_number"),
         event_param("page_location", "string_value").alias("page_location"),
         event_param("engagement_time_msec", "int_value").alias("engagement_time_msec"),
-        F.when(param_count("session_engaged") > 0, engaged_value()).alias("session_engaged"),
+        engaged_value(default=None).alias("session_engaged"),
         event_param("source", "string_value").alias("param_source"),
         event_param("medium", "string_value").alias("param_medium"),
         event_param("campaign", "string_value").alias("param_campaign"),
@@ -512,7 +511,7 @@ def web_top_landing_pages(spark: SparkSession, root: str, k: int = 10) -> DataFr
     per_month = starts.groupBy("month").agg(F.count_distinct("user_session_id").alias("_all"))
     top = top_k_per_group(per_page, ["month"],
                           [F.desc("sessions"), F.asc("landing_page_location")], k,
-                          rank_name="rank_in_month")
+                          rank_name="rank_in_month", salt_key="landing_page_location")
     return top.join(per_month, "month").select(
         "month", F.col("rank_in_month").cast("int").alias("rank_in_month"),
         "landing_page_location", "sessions", ratio("sessions", "_all", 4).alias("share"))

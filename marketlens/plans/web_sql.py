@@ -149,8 +149,10 @@ SELECT make_timestamp(event_timestamp) AS event_ts, {event_date()} AS event_date
        {param('ga_session_number', 'int_value')} AS ga_session_number,
        {param('page_location', 'string_value')} AS page_location,
        {param('engagement_time_msec', 'int_value')} AS engagement_time_msec,
-       CASE WHEN len(list_filter(event_params, lambda p: p.key = 'session_engaged')) > 0
-            THEN {_ENGAGED} END AS session_engaged,
+       coalesce(TRY_CAST({param('session_engaged', 'string_value')} AS BIGINT),
+                {param('session_engaged', 'int_value')},
+                CAST(round({param('session_engaged', 'float_value')}) AS BIGINT))
+         AS session_engaged,
        {param('source', 'string_value')} AS param_source,
        {param('medium', 'string_value')} AS param_medium,
        {param('campaign', 'string_value')} AS param_campaign,

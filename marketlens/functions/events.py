@@ -23,11 +23,6 @@ def event_param(key: str, slot: str | None = None, params="event_params") -> Col
     return value if slot is None else value[slot]
 
 
-def param_count(key: str, params="event_params") -> Column:
-    """How many entries carry ``key``."""
-    return F.size(F.filter(_col(params), lambda p: p["key"] == F.lit(key)))
-
-
 def session_id(params="event_params") -> Column:
     """The session number: first ``ga_session_id`` entry's integer."""
     return event_param("ga_session_id", "int_value", params)

@@ -28,27 +28,6 @@ def with_session_key(events: DataFrame) -> DataFrame:
                          session_key().alias("session_key"))
 
 
-def flat_events(events: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Project the columns most analyses need into a flat row."""
-    cols = {
-        "event_ts": event_ts(),
-        "event_date": event_date(),
-        "event_timestamp": F.col("event_timestamp"),
-        "user_pseudo_id": F.col("user_pseudo_id"),
-        "event_name": F.col("event_name"),
-        "session_id": session_id(),
-        "session_key": session_key(),
-        "source": F.col("traffic_source.source"),
-        "medium": F.col("traffic_source.medium"),
-        "campaign": F.col("traffic_source.name"),
-        "device_category": F.col("device.category"),
-        "country": F.col("geo.country"),
-        "purchase_revenue": F.col("ecommerce.purchase_revenue"),
-    }
-    cols.update(extra or {})
-    return events.select(*[c.alias(n) for n, c in cols.items()])
-
-
 def earliest(ts: str, value: str) -> Column:
     """Aggregate: ``value`` of the earliest row by ``ts``; ties go to the smallest value, NULL last."""
     return F.min(F.struct(F.col(ts), F.col(value).isNull(), F.col(value)))[value]

@@ -12,7 +12,6 @@ KPIs are exact ratios of group sums rounded half away from zero:
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -82,7 +81,3 @@ def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
         name = f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
     return os.path.join(shared_dir(spark), "marketlens", name)
 
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, never reused folder below the shared folder for one run."""
-    return os.path.join(shared_dir(spark), "marketlens", "runs", f"{name}-{uuid.uuid4().hex}")

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.functions.urls import utm_campaign
 from marketlens.plans import ads, revenue, web

@@ -28,10 +28,16 @@ def monthly_kpis(ledger: DataFrame) -> DataFrame:
     ``paid_users`` is a plain count: the ledger has one row per user and
     month, so counting distinct user ids would only add a shuffle.
     """
+    return period_kpis(ledger, "payment_month", F.col("payment_month"),
+                       F.count("paid_users"))
+
+
+def period_kpis(ledger: DataFrame, name: str, period, paid) -> DataFrame:
+    """The ledger KPIs per ``period`` (a column), with ``paid`` counting paying users."""
     d0, d1, d2 = "decimal(38,0)", "decimal(38,1)", "decimal(38,2)"
-    g = ledger.groupBy("payment_month").agg(
+    g = ledger.groupBy(period.alias(name)).agg(
         F.sum("revenue_amount_usd").alias("_rev"),
-        F.count("paid_users").alias("paid_users"),
+        paid.alias("paid_users"),
         F.count("new_users").alias("new_users"),
         F.sum("new_mrr").alias("_new_mrr"),
         F.count("churned_users").alias("churned_users"),
@@ -42,7 +48,7 @@ def monthly_kpis(ledger: DataFrame) -> DataFrame:
         F.sum("lt_month").alias("_lt_sum"), F.count("lt_month").alias("_lt_n"),
         F.max("value_for_ltv").alias("_value"), F.max("user_for_ltv").alias("_users"))
     return g.select(
-        "payment_month",
+        name,
         F.round("_rev", 0).cast(d0).alias("mrr_revenue"),
         "paid_users",
         ratio_decimal("_rev", "paid_users", 0).cast(d0).alias("arppu"),
@@ -56,7 +62,7 @@ def monthly_kpis(ledger: DataFrame) -> DataFrame:
         F.round("_cont", 0).cast(d0).alias("cont_mrr"),
         ratio_decimal("_lt_sum", "_lt_n", 1).cast(d1).alias("lt"),
         ratio_decimal("_value", "_users", 0).cast(d0).alias("ltv"),
-    ).orderBy("payment_month")
+    ).orderBy(name)
 
 
 def revenue_monthly_kpis(spark: SparkSession, root: str, cutoff: dt.date = CUTOFF) -> DataFrame:
@@ -64,6 +70,19 @@ def revenue_monthly_kpis(spark: SparkSession, root: str, cutoff: dt.date = CUTOF
     return monthly_kpis(revenue_user_ledger(spark, root, cutoff))
 
 
+def revenue_yearly_kpis(spark: SparkSession, root: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """The recurring-revenue KPIs per calendar year of the ledger.
+
+    Revenue and movement columns sum the year's ledger rows; paying users are
+    distinct users paying in any month of the year; ``lt`` is the mean
+    lifetime row number and ``ltv`` the year-end cumulative revenue per
+    acquired user, as in the monthly table.
+    """
+    ledger = revenue_user_ledger(spark, root, cutoff)
+    return period_kpis(ledger, "payment_year", F.year("payment_month"),
+                       F.count_distinct("paid_users"))
+
+
 def revenue_user_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, payment count and games per user and calendar month, with user attributes."""
     payments, users = load(spark, root, "games_payments", "games_paid_users")

@@ -80,6 +80,27 @@ SELECT payment_month,
 FROM ledger GROUP BY payment_month ORDER BY payment_month
 """
 
+REVENUE_YEARLY_KPIS = f"""
+WITH {_LEDGER}
+SELECT CAST(year(payment_month) AS INTEGER) AS payment_year,
+       {exact_div(_cents('sum(revenue_amount_usd)'), '100', 0)} AS mrr_revenue,
+       count(DISTINCT paid_users) AS paid_users,
+       {exact_div(_cents('sum(revenue_amount_usd)'), '100 * count(DISTINCT paid_users)', 0)}
+         AS arppu,
+       count(new_users) AS new_users,
+       {exact_div(_cents('sum(new_mrr)'), '100', 0)} AS new_mrr,
+       count(churned_users) AS churned_users,
+       {exact_div('count(churned_users)', 'count(paid_users_previous)', 2)} AS churned_rate,
+       {exact_div(_cents('sum(churned_revenue)'), '100', 0)} AS churned_revenue,
+       {exact_div(_cents('sum(churned_revenue)'), _cents('sum(total_revenue_previous)'), 2)}
+         AS revenue_churned_rate,
+       {exact_div(_cents('sum(exp_mrr)'), '100', 0)} AS exp_mrr,
+       {exact_div(_cents('sum(cont_mrr)'), '100', 0)} AS cont_mrr,
+       {exact_div('sum(lt_month)', 'count(lt_month)', 1)} AS lt,
+       {exact_div(_cents('max(value_for_ltv)'), '100 * max(user_for_ltv)', 0)} AS ltv
+FROM ledger GROUP BY 1 ORDER BY 1
+"""
+
 REVENUE_USER_MONTH = """
 SELECT m.user_id, m.payment_month, m.revenue, m.payments, m.games, u.age, u.language
 FROM (SELECT user_id, CAST(date_trunc('month', payment_date) AS DATE) AS payment_month,

@@ -325,15 +325,22 @@ def web_shard_profile(spark: SparkSession, root: str, start: str | None = None,
     flat = ev.select("table_suffix", "user_pseudo_id", "event_name",
                      session_key().alias("session_key"),
                      F.date_diff(shard_day, event_date()).alias("_lag"))
-    return flat.groupBy("table_suffix").agg(
+    # Per shard and visitor first (session keys contain the visitor, so they
+    # are distinct across visitors), then per shard: one shuffle of the full
+    # data instead of an Expand per distinct count.
+    per_user = flat.groupBy("table_suffix", "user_pseudo_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("user_pseudo_id").alias("users"),
         F.count_distinct("session_key").alias("sessions"),
         F.count(F.when(F.col("event_name") == "purchase", 1)).alias("purchases"),
         F.count(F.when(F.col("_lag") > 0, 1)).alias("late_events"),
-        F.coalesce(F.max(F.when(F.col("_lag") > 0, F.col("_lag"))), F.lit(0))
-        .cast("int").alias("max_lag_days"),
+        F.max(F.when(F.col("_lag") > 0, F.col("_lag"))).alias("_max_lag"),
         F.count(F.when(F.col("_lag") < 0, 1)).alias("early_events"))
+    return per_user.groupBy("table_suffix").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("users"),
+        F.sum("sessions").alias("sessions"), F.sum("purchases").alias("purchases"),
+        F.sum("late_events").alias("late_events"),
+        F.coalesce(F.max("_max_lag"), F.lit(0)).cast("int").alias("max_lag_days"),
+        F.sum("early_events").alias("early_events"))
 
 
 def web_param_key_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -382,14 +389,23 @@ def web_user_summary(spark: SparkSession, root: str) -> DataFrame:
                            F.col("source").isNull(), F.col("source"),
                            F.col("medium").isNull(), F.col("medium"),
                            F.col("campaign").isNull(), F.col("campaign")))
-    g = ev.groupBy("user_pseudo_id").agg(
+    # Stage one folds each visitor-day-session (partial aggregation before the
+    # shuffle collapses a heavy visitor's events); stage two counts the
+    # distinct days and sessions on those few rows per visitor.
+    per_day = ev.groupBy("user_pseudo_id", "event_date", "session_id").agg(
         F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last"),
+        F.count(F.lit(1)).alias("_events"),
+        F.count(F.when(is_purchase, 1)).alias("_purchases"),
+        F.sum(F.when(is_purchase, F.col("_rev"))).alias("_revenue"),
+        first.alias("_fc"))
+    g = per_day.groupBy("user_pseudo_id").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         F.count_distinct("event_date").cast("int").alias("active_days"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("_events").alias("events"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count(F.when(is_purchase, 1)).alias("purchases"),
-        F.coalesce(F.sum(F.when(is_purchase, F.col("_rev"))), F.lit(0.0)).alias("revenue"),
-        first.alias("_fc"))
+        F.sum("_purchases").alias("purchases"),
+        F.coalesce(F.sum("_revenue"), F.lit(0.0)).alias("revenue"),
+        F.min("_fc").alias("_fc"))
     return g.select("user_pseudo_id", F.timestamp_micros("_first").alias("first_event_ts"),
                     F.timestamp_micros("_last").alias("last_event_ts"), "active_days", "events",
                     "sessions", "purchases", "revenue", F.col("_fc.source").alias("source"),

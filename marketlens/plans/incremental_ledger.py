@@ -95,14 +95,15 @@ def apply_month(spark: SparkSession, payments: DataFrame, users: DataFrame, mont
             .checkpoint())
     # Running totals: all users' revenue through this month and the number of
     # acquired users before it (new rows are numbered after them by user id).
-    month_sum = rows.agg(F.sum("rev")).first()[0]
-    if value_before is None and month_sum is None:
+    sums = rows.agg(F.sum("rev").alias("rev"),
+                    F.count(F.when(F.col("status") == "new", 1)).alias("new")).first()
+    if value_before is None and sums["rev"] is None:
         value = None
     else:
-        value = (value_before or 0) + (month_sum or 0)
+        value = (value_before or 0) + (sums["rev"] or 0)
     new_rows = rows.where(F.col("status") == "new").select("user_id")
     numbered = global_row_number(new_rows, ["user_id"], "_k")
-    acquired = acquired_before + new_rows.count()
+    acquired = acquired_before + sums["new"]
     st = F.col("status")
     delta = F.col("rev") - F.col("prev_rev")
     ledger = (rows.join(numbered, "user_id", "left")

@@ -114,3 +114,20 @@ def test_ledger_upsert_restarts_and_equals_batch_ledger(spark, sf001, tmp_path):
     assert ok, msg
     replay = incremental_ledger.revenue_ledger_upsert(spark, sf001, store=store).collect()
     assert rows_equal(replay, expected)[0]
+
+
+def test_shards_ingest_quarantines_invalid_suffixes(spark, sf001, tmp_path):
+    root = str(tmp_path / "in")
+    events = read_table(spark, sf001, "web_events")
+    # Made-up damage: two rows get suffixes that are not calendar dates.
+    sample = events.limit(3).collect()
+    bad = [r.asDict() for r in sample[:2]]
+    bad[0]["table_suffix"], bad[1]["table_suffix"] = "20210230", "2021011"
+    rows = spark.createDataFrame(bad, events.schema).unionByName(
+        spark.createDataFrame(sample[2:], events.schema))
+    rows.write.parquet(os.path.join(root, "web_events.parquet"))
+    out = str(tmp_path / "out")
+    landed = publish.web_shards_ingest(spark, root, out=out)
+    assert landed.count() == 1
+    q = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert sorted(r.table_suffix for r in q.collect()) == ["2021011", "20210230"]

@@ -60,3 +60,34 @@ def test_stream_restart_picks_up_new_shards_only(spark, sf001, tmp_path):
     ok, msg = rows_equal(got.select("event_date", "event_name", "events", "users").collect(),
                          exp.collect())
     assert ok, msg
+
+
+def test_failed_batch_is_replayed_without_double_counting(spark, sf001, tmp_path):
+    ev = read_table(spark, sf001, "web_events").withColumn("event_date", event_date())
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    ev.write.partitionBy("table_suffix").parquet(landing)
+    state = {"calls": 0}
+
+    def flaky_result(partials):
+        state["calls"] += 1
+        if state["calls"] == 2:
+            raise RuntimeError("made-up failure after the partials were stored")
+        return jobs.event_count_result(partials)
+
+    def stream():
+        return (spark.readStream.schema(ev.schema).option("maxFilesPerTrigger", 20)
+                .parquet(landing))
+
+    try:
+        run_incremental(spark, stream(), store, "event_date", jobs.event_count_partial,
+                        flaky_result)
+    except Exception:
+        pass
+    got = run_incremental(spark, stream(), store, "event_date", jobs.event_count_partial,
+                          jobs.event_count_result)
+    exp = ev.groupBy("event_date", "event_name").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_pseudo_id").alias("users"))
+    assert state["calls"] >= 2
+    ok, msg = rows_equal(got.select("event_date", "event_name", "events", "users").collect(),
+                         exp.collect())
+    assert ok, msg

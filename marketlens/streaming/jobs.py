@@ -93,9 +93,29 @@ def web_stream_channel_funnel(spark: SparkSession, root: str, start: str = DEFAU
                       "visit_to_checkout", "visit_to_purchase")
 
 
+def payment_partial(batch: DataFrame) -> DataFrame:
+    """Per batch: revenue and payment rows per month, game and payer."""
+    return (batch.withColumn("payment_month", F.trunc("payment_date", "month"))
+            .groupBy("payment_month", "game_name", "user_id")
+            .agg(F.sum("revenue_amount_usd").cast("decimal(38,2)").alias("revenue"),
+                 F.count(F.lit(1)).alias("payments")))
+
+
+def payment_result(partials: DataFrame) -> DataFrame:
+    """Revenue, payments and distinct payers per month and game from stored partials."""
+    return partials.groupBy("payment_month", "game_name").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.sum("payments").cast("bigint").alias("payments"),
+        F.count_distinct("user_id").alias("payers"))
+
+
 def revenue_stream_mrr(spark: SparkSession, root: str, files_per_batch: int = 1,
                        store: str | None = None) -> DataFrame:
-    """Monthly revenue, payments and payers per game, maintained as payments arrive."""
+    """Monthly revenue, payments and payers per game, maintained as payments arrive.
+
+    A payment arriving after later months have been reported updates its own
+    month: only the months present in a batch are recomputed.
+    """
     store = store or job_dir(spark, "revenue_stream_mrr", root)
     path = table_path(root, "games_payments")
     reader = spark.readStream.schema(DDL["games_payments"]).option(
@@ -103,20 +123,6 @@ def revenue_stream_mrr(spark: SparkSession, root: str, files_per_batch: int = 1,
     if path.endswith(".parquet"):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    stream = reader.parquet(path)
-
-    def partial(batch):
-        return (batch.withColumn("payment_month", F.trunc("payment_date", "month"))
-                .groupBy("payment_month", "game_name", "user_id")
-                .agg(F.sum("revenue_amount_usd").cast("decimal(38,2)").alias("revenue"),
-                     F.count(F.lit(1)).alias("payments")))
-
-    def result(p):
-        return p.groupBy("payment_month", "game_name").agg(
-            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-            F.sum("payments").cast("bigint").alias("payments"),
-            F.count_distinct("user_id").alias("payers"))
-
-    out = run_incremental(spark, stream, store, "payment_month", partial, result)
+    out = run_incremental(spark, reader.parquet(path), store, "payment_month", payment_partial,
+                          payment_result)
     return out.select("game_name", "payment_month", "revenue", "payments", "payers")
-

@@ -91,3 +91,27 @@ def test_failed_batch_is_replayed_without_double_counting(spark, sf001, tmp_path
     ok, msg = rows_equal(got.select("event_date", "event_name", "events", "users").collect(),
                          exp.collect())
     assert ok, msg
+
+
+def test_late_payments_update_their_own_month(spark, sf001, tmp_path):
+    p = read_table(spark, sf001, "games_payments")
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    cut = p.agg(F.max("payment_date")).first()[0].replace(day=1)
+    # Later months arrive first; the oldest months arrive last.
+    p.where(F.col("payment_date") >= F.lit(cut)).write.parquet(os.path.join(landing, "1"))
+
+    def stream():
+        return (spark.readStream.schema(p.schema).option("recursiveFileLookup", True)
+                .parquet(landing))
+
+    run_incremental(spark, stream(), store, "payment_month", jobs.payment_partial,
+                    jobs.payment_result)
+    p.where(F.col("payment_date") < F.lit(cut)).write.parquet(os.path.join(landing, "2"))
+    got = run_incremental(spark, stream(), store, "payment_month", jobs.payment_partial,
+                          jobs.payment_result)
+    exp = p.groupBy(F.trunc("payment_date", "month").alias("payment_month"), "game_name").agg(
+        F.coalesce(F.sum("revenue_amount_usd"), F.lit(0)).alias("revenue"),
+        F.count(F.lit(1)).alias("payments"), F.count_distinct("user_id").alias("payers"))
+    ok, msg = rows_equal(got.select("payment_month", "game_name", "revenue", "payments",
+                                    "payers").collect(), exp.collect())
+    assert ok, msg

@@ -59,5 +59,5 @@ def event_ts(col="event_timestamp") -> Column:
 
 
 def event_date(col="event_timestamp") -> Column:
-    """UTC calendar date of an epoch-microsecond timestamp (session time zone is UTC)."""
-    return F.to_date(F.timestamp_micros(_col(col)))
+    """UTC calendar date of an epoch-microsecond timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(col) / F.lit(86_400_000_000)).cast("int"))

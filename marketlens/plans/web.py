@@ -521,7 +521,7 @@ def web_top_landing_pages(spark: SparkSession, root: str, k: int = 10) -> DataFr
     starts = (wops.session_starts(_events(spark, root))
               .where(F.col("user_session_id").isNotNull()
                      & F.col("landing_page_location").isNotNull())
-              .withColumn("month", F.trunc(F.to_date("event_ts"), "month")))
+              .withColumn("month", F.trunc(event_date(F.unix_micros("event_ts")), "month")))
     per_page = starts.groupBy("month", "landing_page_location").agg(
         F.count_distinct("user_session_id").alias("sessions"))
     per_month = starts.groupBy("month").agg(F.count_distinct("user_session_id").alias("_all"))

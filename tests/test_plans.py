@@ -24,3 +24,16 @@ def test_projection_is_pruned_at_the_scan(spark, sf001):
     plan = _plan(ads.ads_top_campaign(spark, sf001))
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "url_parameters" not in schema and "impressions" not in schema
+
+
+def test_utc_dates_do_not_depend_on_session_time_zone(spark, sf001):
+    from marketlens.plans import web_sql
+    from tests.compare import check_against_sql
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        check_against_sql(web.web_daily_users(spark, sf001), web_sql.WEB_DAILY_USERS, sf001)
+        check_against_sql(web.web_top_landing_pages(spark, sf001), web_sql.WEB_TOP_LANDING_PAGES,
+                          sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.events import event_date, session_key
+from marketlens.functions.events import event_date, event_param, session_key
 from marketlens.functions.numeric import ratio
 from marketlens.functions.urls import utm_campaign
 from marketlens.operators import ads as ops
@@ -67,3 +67,34 @@ def ads_web_campaign_return(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("purchases", F.lit(0)).alias("purchases"),
                     rev.cast("double").alias("revenue"),
                     F.when(spend != 0, roas).alias("roas"))
+
+
+def web_utm_session_match(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: web sessions, those carrying a campaign, and those whose campaign had ad spend that day.
+
+    A session's campaign is the lower-cased ``campaign`` parameter of its
+    earliest session_start; it matches when either ad channel has a row with
+    positive spend that day whose decoded UTM campaign is the same text. The
+    ad side is reduced to distinct (day, campaign) pairs before the join.
+    """
+    fb, google, events = load(spark, root, "facebook_ads_basic_daily", "google_ads_basic_daily",
+                              "web_events")
+    paid = (ops.stack_channels(fb, google).where(F.col("spend") > 0)
+            .select(F.col("ad_date").alias("day"),
+                    utm_campaign("url_parameters", True).alias("campaign"))
+            .where(F.col("campaign").isNotNull()).distinct()
+            .withColumn("_paid", F.lit(True)))
+    is_start = F.col("event_name") == "session_start"
+    starts = (events.where(is_start)
+              .select(session_key().alias("_key"), "event_timestamp",
+                      F.lower(event_param("campaign", "string_value")).alias("_c"))
+              .where(F.col("_key").isNotNull()))
+    first = F.min(F.struct("event_timestamp", F.col("_c").isNull(), "_c"))
+    sessions = starts.groupBy("_key").agg(first.alias("_f")).select(
+        event_date(F.col("_f.event_timestamp")).alias("day"), F.col("_f._c").alias("campaign"))
+    j = sessions.join(paid, ["day", "campaign"], "left")
+    g = j.groupBy("day").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count("campaign").alias("sessions_with_campaign"),
+        F.count(F.when(F.col("_paid"), 1)).alias("paid_campaign_sessions"))
+    return g.withColumn("paid_share", ratio("paid_campaign_sessions", "sessions", 4))

@@ -386,3 +386,25 @@ FROM (SELECT * FROM a WHERE campaign IS NOT NULL) a
 FULL JOIN (SELECT * FROM w WHERE campaign IS NOT NULL) w
   ON a.month = w.month AND a.campaign = w.campaign
 """
+
+WEB_UTM_SESSION_MATCH = f"""
+WITH paid AS (
+  SELECT DISTINCT ad_date AS day,
+         nullif(lower(nullif(regexp_extract(url_decode(url_parameters),
+                'utm_campaign=([^&#$]+)', 1), '')), 'nan') AS campaign
+  FROM ({_ADS_STACK}) s WHERE spend > 0),
+st AS (
+  SELECT {session_key()} AS k, event_timestamp AS t,
+         lower({param('campaign', 'string_value')}) AS c
+  FROM web_events WHERE event_name = 'session_start'),
+s AS (
+  SELECT {event_date("min({'t': t, 'n': c IS NULL, 'c': c}).t")} AS day,
+         min({{'t': t, 'n': c IS NULL, 'c': c}}).c AS campaign
+  FROM st WHERE k IS NOT NULL GROUP BY k)
+SELECT s.day, count(*) AS sessions, count(s.campaign) AS sessions_with_campaign,
+       count(p.campaign) AS paid_campaign_sessions,
+       {exact_div('count(p.campaign)', 'count(*)', 4)} AS paid_share
+FROM s LEFT JOIN (SELECT * FROM paid WHERE campaign IS NOT NULL) p
+  ON s.day = p.day AND s.campaign = p.campaign
+GROUP BY s.day
+"""

@@ -132,7 +132,8 @@ def _monthly_utm_kpis(rows: DataFrame, cpc_guard: str) -> DataFrame:
     exact = _kpis({"cpc": 1, "cpm": 1, "ctr": 3, "romi": 1}, guard="positive", sp="spend",
                   impr="impressions", clc="clicks", val="value", decimal=True,
                   guards={"cpc": cpc_guard})
-    return sums.select("*", *[c.alias(f"_{k}") for c, k in zip(exact, ("cpc", "cpm", "ctr", "romi"))])
+    names = ("cpc", "cpm", "ctr", "romi")
+    return sums.select("*", *[c.alias(f"_{k}") for c, k in zip(exact, names)])
 
 
 def _finish_monthly(df: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def test_bi_export_totals_match_valid_input(spark, sf001, tmp_path):
     got = (table.where(F.col("channel") == "facebook")
            .agg(*[F.sum(m) for m in AD_MEASURES]).first())
     assert tuple(exp) == tuple(got)
-    assert table.agg(F.sum("rows")).first()[0] == fb.where(~neg).count() + google.where(~neg).count()
+    valid_rows = fb.where(~neg).count() + google.where(~neg).count()
+    assert table.agg(F.sum("rows")).first()[0] == valid_rows
     csv = spark.read.option("header", True).csv(os.path.join(out, "csv"))
     assert csv.count() == table.count()
 

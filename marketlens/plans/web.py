@@ -222,22 +222,28 @@ def web_daily_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) ->
 
 
 def web_heavy_visitors(spark: SparkSession, root: str, min_events: int = 500) -> DataFrame:
-    """Visitor-days with abnormally many events, such as crawlers, with their share of the day."""
+    """Visitor-days with abnormally many events, such as crawlers, with their share of the day.
+
+    One pass: events are folded per visitor, day, event name and session
+    (partial aggregation collapses a crawler's rows before the shuffle), then
+    per visitor-day. The day totals have one row per day and are broadcast.
+    """
     ev = _events(spark, root).select("user_pseudo_id", event_date().alias("event_date"),
                                      "event_name", session_id().alias("session_id"))
-    per_day = ev.groupBy("event_date").agg(F.count(F.lit(1)).alias("_day_events"))
-    counts = ev.groupBy("user_pseudo_id", "event_date").agg(F.count(F.lit(1)).alias("events"))
-    heavy = counts.where(F.col("events") >= min_events)
-    detail = (ev.join(heavy.select("user_pseudo_id", "event_date"),
-                      ["user_pseudo_id", "event_date"], "left_semi")
-              .groupBy("user_pseudo_id", "event_date").agg(
-                  F.count_distinct("event_name").alias("event_names"),
-                  F.count_distinct("session_id").alias("sessions"),
-                  F.count(F.when(F.col("event_name") == "purchase", 1)).alias("purchases")))
-    return (heavy.join(detail, ["user_pseudo_id", "event_date"])
-            .join(per_day, "event_date")
-            .select("user_pseudo_id", "event_date", "events", "event_names", "sessions",
-                    "purchases", ratio("events", "_day_events", 4).alias("day_share")))
+    folded = ev.groupBy("user_pseudo_id", "event_date", "event_name", "session_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_day = F.broadcast(folded.groupBy("event_date").agg(F.sum("_n").alias("_day_events")))
+    visitor_days = folded.groupBy("user_pseudo_id", "event_date").agg(
+        F.sum("_n").alias("events"),
+        F.count_distinct("event_name").alias("event_names"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.sum(F.when(F.col("event_name") == "purchase", F.col("_n")).otherwise(0))
+        .alias("purchases"))
+    heavy = visitor_days.where(F.col("events") >= min_events)
+    return heavy.join(per_day, "event_date").select(
+        "user_pseudo_id", "event_date", F.col("events").cast("bigint").alias("events"),
+        "event_names", "sessions", F.col("purchases").cast("bigint").alias("purchases"),
+        ratio("events", "_day_events", 4).alias("day_share"))
 
 
 def inactivity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -122,3 +122,12 @@ def test_markov_attribution_sums_to_converted_paths(spark, sf001):
                  .agg(F.sum("c")).first()[0])
     assert abs(sum(r.attributed_conversions for r in rows) - converted) < 1e-6
     assert all(0 <= r.removal_effect <= 1 for r in rows)
+
+
+def test_heavy_visitors_at_a_lower_threshold(spark, sf001):
+    from marketlens.plans import web_sql
+    from tests.compare import check_against_sql
+    sql = web_sql.WEB_HEAVY_VISITORS.replace(">= 500", ">= 20")
+    df = web.web_heavy_visitors(spark, sf001, min_events=20)
+    assert df.count() > 0
+    check_against_sql(df, sql, sf001)

@@ -83,6 +83,27 @@ def revenue_yearly_kpis(spark: SparkSession, root: str, cutoff: dt.date = CUTOFF
                        F.count_distinct("paid_users"))
 
 
+def revenue_arppu_by_cohort_language(spark: SparkSession, root: str,
+                                      cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Revenue per paying user-month by first-payment cohort and normalised language.
+
+    Payments before the cutoff are summed per user and month (all games);
+    each user is folded to one row first (cohort, months paid, revenue), so
+    the cohort-language grouping shuffles one row per user.
+    """
+    payments, users = load(spark, root, "games_payments", "games_paid_users")
+    monthly = rv.user_month_revenue(payments, "user_id", cutoff, zero_null=True)
+    per_user = monthly.groupBy("user_id").agg(
+        F.min("payment_month").alias("cohort_month"),
+        F.count(F.lit(1)).alias("_months"), F.sum("revenue").alias("_revenue"))
+    lang = users.select("user_id", F.upper(F.trim("language")).alias("language"))
+    g = per_user.join(lang, "user_id", "left").groupBy("cohort_month", "language").agg(
+        F.count(F.lit(1)).alias("cohort_users"),
+        F.sum("_months").alias("paying_user_months"),
+        F.sum("_revenue").cast(MONEY).alias("revenue"))
+    return g.withColumn("arppu", ratio("revenue", "paying_user_months", 2))
+
+
 def revenue_user_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, payment count and games per user and calendar month, with user attributes."""
     payments, users = load(spark, root, "games_payments", "games_paid_users")

@@ -227,6 +227,17 @@ SELECT coalesce(pay.language, ch.language) AS language, coalesce(pay.pm, ch.pm)
 FROM pay FULL JOIN ch ON pay.language IS NOT DISTINCT FROM ch.language AND pay.pm = ch.pm
 """
 
+REVENUE_ARPPU_BY_COHORT_LANGUAGE = f"""
+WITH {_USER_MONTHS},
+pu AS (SELECT user_id, min(pm) AS cohort_month, count(*) AS months, sum(r) AS revenue
+       FROM um GROUP BY 1)
+SELECT cohort_month, upper(trim(u.language)) AS language, count(*) AS cohort_users,
+       sum(months)::BIGINT AS paying_user_months, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       {exact_div(_cents('sum(revenue)'), '100 * sum(months)', 2)} AS arppu
+FROM pu LEFT JOIN games_paid_users u ON pu.user_id = u.user_id
+GROUP BY 1, 2
+"""
+
 REVENUE_REACTIVATIONS = f"""
 WITH {_USER_MONTHS}
 SELECT pm AS payment_month, count(*) AS back_users, CAST(sum(r) AS DECIMAL(38,2)) AS back_revenue,

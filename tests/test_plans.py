@@ -37,3 +37,19 @@ def test_utc_dates_do_not_depend_on_session_time_zone(spark, sf001):
                           sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_ledger_has_no_unpartitioned_window_over_user_rows(spark, sf001):
+    import re
+    df = revenue.revenue_user_ledger(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    assert specs
+    for spec in specs:
+        first = spec.split(",")[0].strip()
+        if " ASC " in first + " " or " DESC " in first + " ":
+            # An order without partition keys: allowed only on month totals or partition counts.
+            assert first.startswith(("payment_month", "_pid")), spec
+        else:
+            assert first.startswith("user_id"), spec

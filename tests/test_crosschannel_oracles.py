@@ -1,12 +1,12 @@
 import pytest
 
-from marketlens.plans import crosschannel, web_sql
+from marketlens.plans import crosschannel, crosschannel_sql
 from tests.compare import check_against_sql
 
 CASES = [
-    ("ads_web_daily_overview", web_sql.ADS_WEB_DAILY_OVERVIEW),
-    ("ads_web_campaign_return", web_sql.ADS_WEB_CAMPAIGN_RETURN),
-    ("web_utm_session_match", web_sql.WEB_UTM_SESSION_MATCH),
+    ("ads_web_daily_overview", crosschannel_sql.ADS_WEB_DAILY_OVERVIEW),
+    ("ads_web_campaign_return", crosschannel_sql.ADS_WEB_CAMPAIGN_RETURN),
+    ("web_utm_session_match", crosschannel_sql.WEB_UTM_SESSION_MATCH),
 ]
 
 

@@ -4,7 +4,8 @@
         [--format parquet|csv] [--master local[8]] [--param cutoff=2023-01-01]
 
 The function is named as ``module:function`` below the package; parameters
-are passed as keyword arguments (dates as ISO text, numbers as digits).
+are passed as keyword arguments and parsed like the parameter's default
+(text, integer, number or ISO date).
 """
 
 from __future__ import annotations
@@ -12,12 +13,20 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import importlib
+import inspect
 
 from marketlens.session import build_session
 from marketlens.sources.sinks import export_csv, replace_table
 
 
-def _value(text: str):
+def _value(text: str, default=None):
+    """Parse ``text`` like the parameter's default: text, integer, number or ISO date."""
+    if isinstance(default, str):
+        return text
+    if isinstance(default, dt.date):
+        return dt.date.fromisoformat(text)
+    if isinstance(default, float):
+        return float(text)
     for parse in (int, dt.date.fromisoformat):
         try:
             return parse(text)
@@ -39,7 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     fn = getattr(importlib.import_module(f"marketlens.{module_name}"), fn_name)
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(args.master)
-    df = fn(spark, args.root, **{k: _value(v) for k, v in params.items()})
+    defaults = {k: p.default for k, p in inspect.signature(fn).parameters.items()}
+    df = fn(spark, args.root, **{k: _value(v, defaults.get(k)) for k, v in params.items()})
     if args.format == "csv":
         export_csv(df, args.out)
     else:

@@ -22,4 +22,5 @@ def test_shard_bounds_stay_text(spark, sf001, tmp_path):
     main(["plans.web:web_channel_funnel", sf001, out, "--param", "start=20210105",
           "--param", "end=20210110"])
     days = {r.event_date.day for r in spark.read.parquet(out).collect()}
-    assert days and min(days) >= 4 and max(days) <= 10
+    # Late rows sit in shards up to three days after their event date.
+    assert days and min(days) >= 2 and max(days) <= 10

@@ -246,17 +246,19 @@ def web_heavy_visitors(spark: SparkSession, root: str, min_events: int = 500) ->
         ratio("events", "_day_events", 4).alias("day_share"))
 
 
-def inactivity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def inactivity_sessions(events: DataFrame, gap_minutes: int = 30,
+                        bucket_minutes: int = 60) -> DataFrame:
     """Sessions rebuilt from event times: a new session starts after more than ``gap_minutes``.
 
-    The scan over a visitor's events is split by UTC day so that a visitor
-    with a huge number of events is processed by many tasks: each
-    (visitor, day) is ordered locally, and the only cross-day information (the
-    previous day's last event time and the session still open at its end)
-    comes from a per-(visitor, day) summary table.
+    The scan over a visitor's events is split into time buckets of
+    ``bucket_minutes`` so that a visitor with a huge number of events is
+    processed by many tasks: each (visitor, bucket) is ordered locally, and
+    the only cross-bucket information (the previous bucket's last event time
+    and the session still open at its end) comes from a per-(visitor, bucket)
+    summary table, far smaller than the events.
     """
     gap = gap_minutes * 60 * 1_000_000
-    day_us = 86_400 * 1_000_000
+    day_us = bucket_minutes * 60 * 1_000_000
     ev = events.select("user_pseudo_id", F.col("event_timestamp").alias("ts"), "event_name",
                        session_id().alias("ga_session_id"),
                        F.floor(F.col("event_timestamp") / F.lit(day_us)).alias("_bucket"))

@@ -131,3 +131,12 @@ def test_heavy_visitors_at_a_lower_threshold(spark, sf001):
     df = web.web_heavy_visitors(spark, sf001, min_events=20)
     assert df.count() > 0
     check_against_sql(df, sql, sf001)
+
+
+def test_inactivity_sessions_do_not_depend_on_bucket_width(spark, sf001):
+    from marketlens.plans import web_sql
+    from tests.compare import check_against_sql
+    events = read_table(spark, sf001, "web_events")
+    for minutes in (7, 1440):
+        check_against_sql(web.inactivity_sessions(events, 30, bucket_minutes=minutes),
+                          web_sql.WEB_INACTIVITY_SESSIONS, sf001)

@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
 
 from marketlens.functions.events import concat_key, engaged_value, event_param
 from marketlens.functions.urls import landing_page, utm_campaign

@@ -46,7 +46,7 @@ def event_count_result(partials: DataFrame) -> DataFrame:
                  F.count_distinct("user_pseudo_id").alias("users")))
 
 
-def web_stream_event_counts(spark: SparkSession, root: str, files_per_batch: int = 32,
+def web_stream_event_counts(spark: SparkSession, root: str, files_per_batch: int = 64,
                             store: str | None = None) -> DataFrame:
     """Event and visitor counts per day and event name, maintained as export shards arrive."""
     store = store or job_dir(spark, "web_stream_event_counts", root)
@@ -57,7 +57,7 @@ def web_stream_event_counts(spark: SparkSession, root: str, files_per_batch: int
 
 
 def web_stream_channel_funnel(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                              end: str = DEFAULT_END, files_per_batch: int = 32,
+                              end: str = DEFAULT_END, files_per_batch: int = 64,
                               store: str | None = None) -> DataFrame:
     """The daily channel funnel, maintained as new export shards arrive; late events update their own day."""
     store = store or job_dir(spark, f"web_stream_channel_funnel-{start}-{end}", root)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.events import session_key
+from marketlens.functions.events import event_date, session_key
 from marketlens.operators import web as wops
 from marketlens.plans import publish
 from marketlens.plans.web import DEFAULT_END, DEFAULT_START
@@ -26,7 +26,17 @@ _LANDED_DDL = DDL["web_events"] + ", event_ts TIMESTAMP, event_date DATE"
 
 
 def _landed_event_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """Stream over the shard-partitioned landing table, landing any shards not yet landed."""
+    """Stream the export shard by shard.
+
+    An export already laid out as ``web_events/table_suffix=yyyyMMdd/`` folders
+    is followed directly; a single-file export is first landed into such a
+    table by the ingest job (which skips shards it has already landed).
+    """
+    source = table_path(root, "web_events")
+    if not source.endswith(".parquet"):
+        stream = (spark.readStream.schema(DDL["web_events"])
+                  .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+        return stream.withColumn("event_date", event_date())
     publish.web_shards_ingest(spark, root)
     path = os.path.join(job_dir(spark, "web_shards_ingest", root), "events")
     return (spark.readStream.schema(_LANDED_DDL)

@@ -115,3 +115,16 @@ def test_late_payments_update_their_own_month(spark, sf001, tmp_path):
     ok, msg = rows_equal(got.select("payment_month", "game_name", "revenue", "payments",
                                     "payers").collect(), exp.collect())
     assert ok, msg
+
+
+def test_stream_follows_a_shard_partitioned_export_directly(spark, sf001, tmp_path):
+    root = str(tmp_path / "tables")
+    ev = read_table(spark, sf001, "web_events")
+    ev.write.partitionBy("table_suffix").parquet(os.path.join(root, "web_events"))
+    got = jobs.web_stream_event_counts(spark, root, store=str(tmp_path / "s"))
+    exp = ev.groupBy(event_date().alias("event_date"), "event_name").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_pseudo_id").alias("users"))
+    ok, msg = rows_equal(got.collect(), exp.collect())
+    assert ok, msg
+    from marketlens.session import job_dir
+    assert not os.path.exists(job_dir(spark, "web_shards_ingest", root))

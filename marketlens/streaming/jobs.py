@@ -1,8 +1,8 @@
 """Reports kept current while their input arrives as a stream.
 
-The web export is followed shard by shard from the landed, shard-partitioned
-table written by the ingest job; payments are followed from the payment
-table's files. Each report's final state equals its batch computation over
+The web export is followed shard by shard: directly when it is stored as
+shard folders, otherwise through the shard-partitioned table the ingest job
+lands; payments are followed from the payment table's files. Each report's final state equals its batch computation over
 the whole input, whatever the order or grouping of micro-batches.
 """
 

@@ -53,3 +53,19 @@ def test_ledger_has_no_unpartitioned_window_over_user_rows(spark, sf001):
             assert first.startswith(("payment_month", "_pid")), spec
         else:
             assert first.startswith("user_id"), spec
+
+
+def test_small_dimensions_are_broadcast(spark, sf001):
+    df = ads.ads_utm_daily_kpis(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_ledger_rows_are_never_shuffled_by_month(spark, sf001):
+    df = revenue.revenue_user_ledger(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    for line in plan.splitlines():
+        if "SortMergeJoin" in line:
+            assert "payment_month" not in line.split("SortMergeJoin")[1].split("]")[0], line

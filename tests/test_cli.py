@@ -24,3 +24,12 @@ def test_shard_bounds_stay_text(spark, sf001, tmp_path):
     days = {r.event_date.day for r in spark.read.parquet(out).collect()}
     # Late rows sit in shards up to three days after their event date.
     assert days and min(days) >= 2 and max(days) <= 10
+
+
+def test_csv_output_has_a_header(spark, sf001, tmp_path):
+    out = str(tmp_path / "share")
+    main(["plans.ads:ads_spend_share_by_channel", sf001, out, "--format", "csv"])
+    df = spark.read.option("header", True).csv(out)
+    assert df.columns == ["ad_month", "facebook_spend", "google_spend", "total_spend",
+                          "facebook_share"]
+    assert df.count() > 0

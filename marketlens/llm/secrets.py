@@ -117,8 +117,8 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
 def redact_secrets(scanned: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``scanned`` rows with every span of ``text`` replaced by ``mark``.
 
-    Overlapping spans are replaced once; ``spans`` is dropped. Rows without a
-    secret keep their text unchanged, null included.
+    Overlapping spans are replaced once. Rows without a secret keep their text
+    unchanged, null included; ``spans`` still refers to the text scanned.
     """
     spans, text = F.col("spans"), F.col("text")
     # Text kept before span i: from the furthest end of earlier spans to its start.
@@ -132,7 +132,7 @@ def redact_secrets(scanned: DataFrame, mark: str = "[secret]") -> DataFrame:
     last = F.array_max(F.transform(spans, lambda s: s["stop"]))
     rest = F.substring(text, (last + 1).cast("int"), F.length(text))
     clean = F.concat(F.array_join(pieces, mark), F.lit(mark), rest)
-    return scanned.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text)).drop("spans")
+    return scanned.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
 
 
 def _listed(spans: Column, rules: tuple[Rule, ...]) -> Column:

@@ -43,6 +43,16 @@ def utm_campaign(url, decode: bool = True) -> Column:
     return F.nullif(F.lower(utm_capture(url, decode)), F.lit("nan"))
 
 
+def page_path(page_location) -> Column:
+    """Path of a page URL, without scheme, host, query string and fragment.
+
+    '/' for a site's front page; NULL when the URL is NULL or empty.
+    """
+    p = _col(page_location)
+    path = F.regexp_replace(F.regexp_replace(p, r"(?s)[?#].*$", ""), r"^[A-Za-z]+://[^/]*", "")
+    return F.when(p != "", F.when(path == "", F.lit("/")).otherwise(path))
+
+
 def landing_page(page_location) -> Column:
     """Last path segment of a page URL, query string kept.
 

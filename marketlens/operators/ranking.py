@@ -4,10 +4,9 @@ A ``row_number()`` window over a whole table, or over a key with a handful of
 values, sends every row of a partition key to one task. The operators here
 split that work:
 
-* ``global_row_number`` numbers rows in a total order through a range
-  repartition (Spark samples the keys, so a dominant key value is spread over
-  several partitions), local numbering inside each sorted partition and a
-  prefix sum over per-partition counts (one row per partition).
+* ``global_row_number`` numbers rows in a total order through ranges of about
+  equal size (bounds are whole keys, so a dominant first column is spread over
+  several), local numbering inside each range and a prefix sum over their counts.
 * ``top_k_per_group`` ranks inside salted sub-groups first and keeps the best
   ``k`` of each, then ranks the few survivors per group. Exact, because every
   member of a group's top ``k`` is in the top ``k`` of its own sub-group.
@@ -20,32 +19,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_RANGES = 256
+KEYS_PER_RANGE = 40
 
-def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "row_number",
+
+def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number",
                       num_partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` over the whole DataFrame.
+    """Add ``name`` = 1-based position of each row by the columns ``order`` over the whole DataFrame.
 
     ``order`` must be a total order (unique keys) for the numbering to be
-    deterministic.
+    deterministic. The bounds between ranges are drawn once and stand in the
+    plan as literals, so every part of it deals the rows out alike.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    # Position inside the partition: the id counts rows in partition order and
-    # carries the partition index in its upper bits.
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    # One row per partition, so the broadcast is bounded by the partition count.
-    return (ranged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + local + 1)
-            .drop("_pid", "_mid", "_off"))
+    n = num_partitions or min(MAX_RANGES, int(
+        df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    key = F.struct(*order)
+    # A fixed number of keys per range, spread over the table by their hash.
+    keys = df.select(key.alias("k"), F.xxhash64(*order).alias("h"))
+    drawn = sorted((r.k for r in keys.orderBy("h").limit(n * KEYS_PER_RANGE).select("k").collect()),
+                   key=lambda k: [(v is not None, v) for v in k])
+    bounds = [drawn[i * len(drawn) // n] for i in range(1, n)] if drawn else []
+    types = [df.schema[c].dataType for c in order]
+    literals = [F.struct(*(F.lit(v).cast(t).alias(c) for v, t, c in zip(k, types, order)))
+                for k in dict.fromkeys(bounds)]
+    below = F.size(F.filter(F.array(*literals), lambda b: b <= key)) if literals else F.lit(0)
+    ranged = df.withColumn("_range", below)
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    # One row per range, so the broadcast is bounded by their number.
+    return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
+            .withColumn(name, F.col("_off") + F.col("_local")).drop("_range", "_local", "_off"))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

@@ -137,7 +137,7 @@ def apply_month(spark: SparkSession, payments: DataFrame, users: DataFrame, mont
         spark.createDataFrame([(value, acquired, month)],
                               "value DECIMAL(38,2), acquired BIGINT, batch_month DATE"),
         os.path.join(store, "totals"), ["batch_month"])
-    fs.touch(spark, os.path.join(store, "_committed", month.isoformat()))
+    fs.write_text(spark, os.path.join(store, "_committed", month.isoformat()), "")
 
 
 def revenue_ledger_upsert(spark: SparkSession, root: str, store: str | None = None,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import ratio, ratio_decimal
+from marketlens.functions.text import trimmed
 from marketlens.operators import revenue as rv
 from marketlens.operators.ranking import top_k_per_group
 from marketlens.sources.tables import load, read_table
@@ -96,7 +97,7 @@ def revenue_arppu_by_cohort_language(spark: SparkSession, root: str,
     per_user = monthly.groupBy("user_id").agg(
         F.min("payment_month").alias("cohort_month"),
         F.count(F.lit(1)).alias("_months"), F.sum("revenue").alias("_revenue"))
-    lang = users.select("user_id", F.upper(F.trim("language")).alias("language"))
+    lang = users.select("user_id", F.upper(trimmed("language")).alias("language"))
     g = per_user.join(lang, "user_id", "left").groupBy("cohort_month", "language").agg(
         F.count(F.lit(1)).alias("cohort_users"),
         F.sum("_months").alias("paying_user_months"),
@@ -239,7 +240,7 @@ def revenue_kpis_by_language(spark: SparkSession, root: str,
     """Monthly paying users, revenue, ARPPU, new and churned users per normalised user language."""
     payments, users = load(spark, root, "games_payments", "games_paid_users")
     moves = _moves(payments, cutoff, ["user_id"])
-    lang = users.select("user_id", F.upper(F.trim("language")).alias("language"))
+    lang = users.select("user_id", F.upper(trimmed("language")).alias("language"))
     moves = moves.join(lang, "user_id", "left")
     paying = moves.groupBy("language", "payment_month").agg(
         F.count(F.lit(1)).alias("paid_users"), F.sum("revenue").alias("mrr"),
@@ -360,7 +361,7 @@ def revenue_payments_quality(spark: SparkSession, root: str, cutoff: dt.date = C
         F.count(F.lit(1)).alias("total"),
         F.sum(F.when(F.col("age").isNull(), 1)).alias("null_age"),
         F.sum(F.when(lang.isNull(), 1)).alias("null_language"),
-        F.sum(F.when(lang != F.upper(F.trim(lang)), 1)).alias("unnormalised_language"),
+        F.sum(F.when(lang != F.upper(trimmed(lang)), 1)).alias("unnormalised_language"),
         F.sum(F.when(F.col("_pid").isNull(), 1)).alias("never_paid"))
     dup = per_id.agg(F.sum("_k").alias("total"),
                      F.sum(F.col("_k") - 1).alias("repeated_user_id"))

@@ -16,7 +16,7 @@ from marketlens.functions.events import (
     concat_key, engaged_value, event_date, event_param, event_ts, session_id, session_key)
 from marketlens.functions.numeric import ratio
 from marketlens.functions.stats import pearson
-from marketlens.functions.urls import landing_page
+from marketlens.functions.urls import landing_page, page_path
 from marketlens.operators import web as wops
 from marketlens.operators.ranking import top_k_per_group
 from marketlens.sources.tables import read_table, scan_shards
@@ -45,7 +45,8 @@ def web_event_extract(spark: SparkSession, root: str, start: str = DEFAULT_START
                       F.col("traffic_source.source").alias("source"),
                       F.col("traffic_source.medium").alias("medium"),
                       F.col("traffic_source.name").alias("campaign"))
-            .orderBy("event_date"))
+            # The later keys only let a day with many events be sorted by several tasks.
+            .orderBy("event_date", "user_pseudo_id", "event_timestamp"))
 
 
 def _funnel(spark: SparkSession, root: str, start: str, end: str, dims: dict) -> DataFrame:
@@ -325,6 +326,43 @@ def web_landing_page_conversion(spark: SparkSession, root: str, start: str | Non
     return g.withColumn("conversion", ratio("purchase_sessions", "sessions", 2, 100))
 
 
+def _landings(events: DataFrame, *extra: str) -> DataFrame:
+    """Per session with a start: its landing ``page_path``, ``campaign`` and purchases.
+
+    ``extra`` names further columns of the earliest start that decide ties and are kept.
+    Purchases at one time are one purchase, so repeated rows change nothing.
+    """
+    is_start = F.col("event_name") == "session_start"
+    flat = events.where(F.col("event_name").isin("session_start", "purchase")).select(
+        "user_pseudo_id", session_id().alias("sid"), "event_name", "event_timestamp",
+        page_path(event_param("page_location", "string_value")).alias("page_path"),
+        F.lower(event_param("campaign", "string_value")).alias("campaign"))
+    names = ["page_path", *extra]
+    order = [x for n in names for x in (F.col(n).isNull().alias(f"no_{n}"), F.col(n))]
+    per = flat.where(F.col("sid").isNotNull()).groupBy("user_pseudo_id", "sid").agg(
+        F.min(F.when(is_start, F.struct("event_timestamp", *order))).alias("_first"),
+        F.count_distinct(F.when(~is_start, F.col("event_timestamp"))).alias("purchases"))
+    return per.where(F.col("_first").isNotNull()).select(
+        *(F.col(f"_first.{n}").alias(n) for n in names), "purchases")
+
+
+def web_landing_page_campaign_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase conversion per landing page and session campaign: which ads lead to pages that sell."""
+    g = _landings(_events(spark, root), "campaign").groupBy("page_path", "campaign").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("purchases") > 0, 1)).alias("purchase_sessions"))
+    return g.withColumn("conversion", ratio("purchase_sessions", "sessions", 2, 100))
+
+
+def web_page_path_conversion(spark: SparkSession, root: str, start: str = "20200101",
+                             end: str = "20201231") -> DataFrame:
+    """Sessions, purchases and conversion per landing page path, whatever its link parameters."""
+    g = _landings(scan_shards(_events(spark, root), start, end)).groupBy("page_path").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("purchases").alias("purchases"),
+        F.count(F.when(F.col("purchases") > 0, 1)).alias("purchase_sessions"))
+    return g.withColumn("conversion", ratio("purchase_sessions", "sessions", 2, 100))
+
+
 def web_shard_profile(spark: SparkSession, root: str, start: str | None = None,
                       end: str | None = None) -> DataFrame:
     """Per export shard: events, visitors, sessions, purchases and late- or early-arriving events."""

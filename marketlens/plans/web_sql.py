@@ -200,6 +200,36 @@ SELECT landing_page_location, count(*) AS sessions, sum(bought)::BIGINT AS purch
 FROM s WHERE starts > 0 GROUP BY 1
 """
 
+_PATH = (r"regexp_replace(regexp_replace(p, '[?#].*$', '', 's'), '^[A-Za-z]+://[^/]*', '')")
+_LANDINGS = f"""
+e AS (SELECT user_pseudo_id AS u, {param('ga_session_id', 'int_value')} AS sid, event_name,
+             event_timestamp AS t, {param('page_location', 'string_value')} AS p,
+             lower({param('campaign', 'string_value')}) AS campaign, table_suffix FROM web_events),
+paths AS (SELECT *, CASE WHEN p <> '' THEN coalesce(nullif({_PATH}, ''), '/') END AS page_path
+          FROM e WHERE sid IS NOT NULL),
+bought AS (SELECT u, sid, count(DISTINCT t) AS purchases FROM paths
+           WHERE event_name = 'purchase' GROUP BY ALL)"""
+
+WEB_LANDING_PAGE_CAMPAIGN_CONVERSION = f"""
+WITH {_LANDINGS},
+s AS (SELECT *, row_number() OVER (PARTITION BY u, sid ORDER BY t, page_path NULLS LAST,
+                                   campaign NULLS LAST) AS n
+      FROM paths WHERE event_name = 'session_start')
+SELECT page_path, campaign, count(*) AS sessions, count(purchases) AS purchase_sessions,
+       {exact_div('100 * count(purchases)', 'count(*)', 2)} AS conversion
+FROM s LEFT JOIN bought USING (u, sid) WHERE n = 1 GROUP BY ALL
+"""
+
+WEB_PAGE_PATH_CONVERSION = f"""
+WITH {_LANDINGS.replace('FROM web_events', "FROM web_events WHERE table_suffix BETWEEN '20200101' AND '20201231'")},
+s AS (SELECT *, row_number() OVER (PARTITION BY u, sid ORDER BY t, page_path NULLS LAST) AS n
+      FROM paths WHERE event_name = 'session_start')
+SELECT page_path, count(*) AS sessions, coalesce(sum(purchases), 0)::BIGINT AS purchases,
+       count(purchases) AS purchase_sessions,
+       {exact_div('100 * count(purchases)', 'count(*)', 2)} AS conversion
+FROM s LEFT JOIN bought USING (u, sid) WHERE n = 1 GROUP BY ALL
+"""
+
 WEB_SHARD_PROFILE = f"""
 WITH e AS (SELECT table_suffix, user_pseudo_id, event_name, {session_key()} AS k,
                   date_diff('day', {event_date()},

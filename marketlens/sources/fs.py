@@ -20,10 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting one that exists)."""
+def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing one that exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

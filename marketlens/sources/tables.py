@@ -14,20 +14,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources import fs
 from marketlens.sources.schemas import SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` below ``root``: ``<name>.parquet`` or ``<name>/``."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` below ``root``: ``<name>/`` if only that exists, else
+    ``<name>.parquet``. Any storage that Spark reads will do."""
+    single, folder = os.path.join(root, f"{name}.parquet"), os.path.join(root, name)
+    return folder if not fs.exists(spark, single) and fs.exists(spark, folder) else single
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
 def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

@@ -1,9 +1,8 @@
 """Reports kept current while their input arrives as a stream.
 
-The web export is followed shard by shard: directly when it is stored as
-shard folders, otherwise through the shard-partitioned table the ingest job
-lands; payments are followed from the payment table's files. Each report's final state equals its batch computation over
-the whole input, whatever the order or grouping of micro-batches.
+The tables are followed file by file, so an export that adds shard folders is read
+shard by shard. Each report's final state equals its batch computation over the whole
+input, whatever the order or grouping of micro-batches.
 """
 
 from __future__ import annotations
@@ -15,32 +14,32 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.events import event_date, session_key
 from marketlens.operators import web as wops
-from marketlens.plans import publish
 from marketlens.plans.web import DEFAULT_END, DEFAULT_START
 from marketlens.session import job_dir
+from marketlens.sources import fs
 from marketlens.sources.schemas import DDL
 from marketlens.sources.tables import shard_range, table_path
 from marketlens.streaming.incremental import run_incremental
 
-_LANDED_DDL = DDL["web_events"] + ", event_ts TIMESTAMP, event_date DATE"
 
+def _file_stream(spark: SparkSession, root: str, name: str, files_per_batch: int) -> DataFrame:
+    """Stream the files of a table in the order in which they were written.
 
-def _landed_event_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """Stream the export shard by shard.
-
-    An export already laid out as ``web_events/table_suffix=yyyyMMdd/`` folders
-    is followed directly; a single-file export is first landed into such a
-    table by the ingest job (which skips shards it has already landed).
+    A table stored as a folder, with or without partitions, is followed as files arrive
+    in it; every row of every file is read once.
     """
-    source = table_path(root, "web_events")
-    if not source.endswith(".parquet"):
-        stream = (spark.readStream.schema(DDL["web_events"])
-                  .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-        return stream.withColumn("event_date", event_date())
-    publish.web_shards_ingest(spark, root)
-    path = os.path.join(job_dir(spark, "web_shards_ingest", root), "events")
-    return (spark.readStream.schema(_LANDED_DDL)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    path = table_path(spark, root, name)
+    reader = spark.readStream.schema(DDL[name]).option("maxFilesPerTrigger", files_per_batch)
+    if path.endswith(".parquet") and fs.is_file(spark, path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
+
+
+def _event_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """Stream the event export, whatever its shards are called."""
+    return _file_stream(spark, root, "web_events", files_per_batch).withColumn(
+        "event_date", event_date())
 
 
 def event_count_partial(batch: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def web_stream_event_counts(spark: SparkSession, root: str, files_per_batch: int
                             store: str | None = None) -> DataFrame:
     """Event and visitor counts per day and event name, maintained as export shards arrive."""
     store = store or job_dir(spark, "web_stream_event_counts", root)
-    stream = _landed_event_stream(spark, root, files_per_batch)
+    stream = _event_stream(spark, root, files_per_batch)
     out = run_incremental(spark, stream, store, "event_date", event_count_partial,
                           event_count_result)
     return out.select("event_date", "event_name", "events", "users")
@@ -71,7 +70,7 @@ def web_stream_channel_funnel(spark: SparkSession, root: str, start: str = DEFAU
                               store: str | None = None) -> DataFrame:
     """The daily channel funnel, maintained as new export shards arrive; late events update their own day."""
     store = store or job_dir(spark, f"web_stream_channel_funnel-{start}-{end}", root)
-    stream = (_landed_event_stream(spark, root, files_per_batch)
+    stream = (_event_stream(spark, root, files_per_batch)
               .where(shard_range(start, end) & F.col("event_name").isin(*wops.FUNNEL_STEPS)))
     dims = ["source", "medium", "campaign"]
 
@@ -127,12 +126,7 @@ def revenue_stream_mrr(spark: SparkSession, root: str, files_per_batch: int = 1,
     month: only the months present in a batch are recomputed.
     """
     store = store or job_dir(spark, "revenue_stream_mrr", root)
-    path = table_path(root, "games_payments")
-    reader = spark.readStream.schema(DDL["games_payments"]).option(
-        "maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    out = run_incremental(spark, reader.parquet(path), store, "payment_month", payment_partial,
+    stream = _file_stream(spark, root, "games_payments", files_per_batch)
+    out = run_incremental(spark, stream, store, "payment_month", payment_partial,
                           payment_result)
     return out.select("game_name", "payment_month", "revenue", "payments", "payers")

@@ -20,6 +20,18 @@ def test_global_row_number_with_a_dominant_key(spark):
     assert all(r.n == ordered.index((r.month, r.user)) + 1 for r in got[:200])
 
 
+def test_global_row_number_does_not_depend_on_exchange_reuse(spark):
+    df = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("k")).repartition(7)
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            got = global_row_number(df, ["k"], "n").agg(
+                F.count_distinct("n"), F.min("n"), F.max("n")).first()
+            assert tuple(got) == (1_000_000, 1, 1_000_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_salted_top_k_equals_plain_ranking(spark):
     rows = [("g1", u, (u * 37) % 101) for u in range(2000)] + [("g2", u, u % 7) for u in range(30)]
     df = spark.createDataFrame(rows, "g string, u int, v int")

@@ -15,7 +15,9 @@ def test_tables_stored_as_folders_partitioned_by_shard(spark, sf001, tmp_path):
         if t == "web_events":
             w = w.partitionBy("table_suffix")
         w.parquet(os.path.join(root, t))
-    assert table_path(root, "web_events") == os.path.join(root, "web_events")
+    assert table_path(spark, root, "web_events") == os.path.join(root, "web_events")
+    remote = read_table(spark, f"file://{root}", "web_events")
+    assert remote.count() == read_table(spark, sf001, "web_events").count()
     ok, msg = rows_equal(web.web_channel_funnel(spark, root).collect(),
                          web.web_channel_funnel(spark, sf001).collect())
     assert ok, msg

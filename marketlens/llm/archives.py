@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import corpus_table, new_folder, small_batches, stored
+from marketlens.llm.tables import corpus_table, new_folder, prepare_workers, stored
 
 #: Bytes of a record's block beyond which it continues in another record.
 SEGMENT_BYTES = 32 << 10
@@ -102,7 +102,7 @@ def write_archives(captures: DataFrame, folder: str, date: str, least_bytes: int
     largest ``rank`` (unique, not null) is stored; the others become revisits of it. A null
     text is an empty payload.
     """
-    small_batches(captures.sparkSession)
+    prepare_workers(captures.sparkSession)
     payload = F.coalesce("text", F.lit(""))
     captures = captures.select("record_id", "uri", "rank", payload.alias("text"),
                                F.sha1(payload.cast("binary")).alias("key"))
@@ -172,7 +172,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``payload``. A revisit has no payload, only the stated digest. A capture of which a
     segment is missing, or whose length differs from the stated total, has neither.
     """
-    small_batches(spark)
+    prepare_workers(spark)
     columns = [c.split()[0] for c in _RECORD_SCHEMA.split(", ")]
 
     def parse(batches):

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import corpus_table, small_batches, unused
+from marketlens.llm.tables import corpus_table, prepare_workers, unused
 from marketlens.llm.words import mixed, word_hashes
 
 SIMILARITY = 0.8
@@ -164,7 +164,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
     empty texts match nothing, and neither do items of fewer than five words.
     """
     spark = docs.sparkSession
-    small_batches(spark)
+    prepare_workers(spark)
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     passes = 1 + items.count() // ITEMS_PER_PASS
     found = None

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import corpus_table, small_batches
+from marketlens.llm.tables import corpus_table, prepare_workers
 
 #: Lines in the sliding window, and blank lines left by a border.
 WINDOW = 3
@@ -139,7 +139,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ``pages`` needs ``page_id``, ``url`` and ``html``. A null page, and one without an
     article, has an empty text.
     """
-    small_batches(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def run(batches):
         for batch in batches:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import corpus_table, small_batches, stored, unused
+from marketlens.llm.tables import corpus_table, prepare_workers, stored, unused
 
 WINDOW = 4096
 END_OF_TEXT = 2
@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, window: int = WINDOW,
     token. Returns ``doc_id``, ``start`` (the document's ids before the piece),
     ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit).
     """
-    small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     end = np.uint32(end_id).tobytes()
     full = 4 * window
 
@@ -202,6 +202,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     Pieces in a sequence follow each other without a gap from offset 0. The rows
     are stored first, so the plan and the numbering see the same ones.
     """
+    prepare_workers(pieces.sparkSession)
     pieces = stored(pieces, "pieces")
     bucket, nth, mix, before = (unused(pieces, n) for n in ("bucket", "nth", "mix", "before"))
     # A length that very many pieces share is numbered in parts.

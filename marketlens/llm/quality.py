@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.labelled import held_out, training_labels
-from marketlens.llm.tables import corpus_table, small_batches, stored
+from marketlens.llm.tables import corpus_table, prepare_workers, stored
 from marketlens.llm.words import word_hashes
 
 #: Random features, width of the kernel in standard deviations, and ridge penalty per document.
@@ -99,7 +99,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     empty texts are scored by their statistics, which are all zero. Without labels every
     score is 0.5.
     """
-    small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def measure(batches):
         for batch in batches:

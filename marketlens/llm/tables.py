@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python workers in batches of bounded size."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Hand rows to Python workers in batches of bounded size, and let them find this library."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    home = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    workers = spark.sparkContext.environment
+    paths = [p for p in workers.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if home not in paths:
+        workers["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
+small_batches = prepare_workers
 
 
 def unused(df: DataFrame, name: str) -> str:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 START, CONVERSION, NULL = "start", "conversion", "null"
+# Channels carry a prefix, so that none can be taken for one of the states above.
+CHANNEL = "channel:"
 
 
 def path_transitions(sessions: DataFrame, visitor: str = "visitor", order: list[str] = None,
@@ -25,6 +27,7 @@ def path_transitions(sessions: DataFrame, visitor: str = "visitor", order: list[
     ``null``.
     """
     order = order or ["ts"]
+    sessions = sessions.withColumn(channel, F.concat(F.lit(CHANNEL), channel))
     w = Window.partitionBy(visitor).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     kept = (sessions.withColumn("_seen", F.max(converted).over(before))
@@ -40,35 +43,28 @@ def path_transitions(sessions: DataFrame, visitor: str = "visitor", order: list[
     return inner.unionByName(ends).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def conversion_probability(counts: dict[tuple[str, str], int], channels: list[str],
-                           removed: str | None = None) -> float:
-    """Probability of reaching ``conversion`` from ``start``; ``removed`` sends all its flow to null."""
-    states = [START, *channels]
+def removal_effects(counts: dict[tuple[str, str], int]) -> dict[str, float]:
+    """Share of conversions lost without a channel; empty when nothing converts.
+
+    Without a channel, exactly the paths that would have converted after
+    visiting it are lost: the chance of ever visiting it times the chance of
+    converting from there, over the overall chance. One matrix gives both.
+    """
+    states = [START, *sorted({s for edge in counts for s in edge if s.startswith(CHANNEL)})]
     idx = {s: i for i, s in enumerate(states)}
-    k = len(states)
-    q = np.zeros((k, k))
-    r = np.zeros(k)
-    totals = np.zeros(k)
+    steps, ends = np.zeros((len(states), len(states))), np.zeros(len(states))
     for (src, dst), n in counts.items():
+        if dst in idx:
+            steps[idx[src], idx[dst]] += n
+        elif dst == CONVERSION:
+            ends[idx[src]] += n
+    totals = np.zeros(len(states))
+    for (src, _), n in counts.items():
         totals[idx[src]] += n
-    for (src, dst), n in counts.items():
-        i = idx[src]
-        if src == removed or totals[i] == 0:
-            continue
-        if dst == CONVERSION:
-            r[i] += n / totals[i]
-        elif dst in idx:
-            q[i, idx[dst]] += n / totals[i]
-    p = np.linalg.lstsq(np.eye(k) - q, r, rcond=None)[0]
-    return float(p[idx[START]])
-
-
-def removal_effects(counts: dict[tuple[str, str], int]) -> dict[str, float]:
-    """Removal effect ``1 - P_c / P`` per channel; empty when nothing converts."""
-    channels = sorted({s for s, _ in counts if s != START} | {d for _, d in counts
-                                                             if d not in (CONVERSION, NULL)})
-    base = conversion_probability(counts, channels)
-    if base <= 0:
+    totals = np.maximum(totals, 1)
+    visits = np.linalg.inv(np.eye(len(states)) - steps / totals[:, None])
+    converts = visits @ (ends / totals)
+    if converts[0] <= 0:
         return {}
-    return {c: 1.0 - conversion_probability(counts, channels, removed=c) / base
-            for c in channels}
+    return {s.removeprefix(CHANNEL): float(visits[0, i] / visits[i, i] * converts[i] / converts[0])
+            for s, i in idx.items() if s != START}

@@ -86,16 +86,18 @@ def ads_best_adset_in_best_campaign(spark: SparkSession, root: str,
                                     "facebook_adset", "google_ads_basic_daily")
     rows = ops.unify_channels(fb, google, ["campaign_name", "adset_name", "spend", "value"],
                               campaigns=camp, adsets=adsets)
-    best = (ops.top_by_romi(rows, "campaign_name", min_spend, spend_name="campaign_spend")
-            .select(F.col("campaign_name").alias("_best"), "campaign_spend",
-                    F.col("romi").alias("campaign_romi")))
-    # The one-row side joins null-safely, so a NULL campaign name can win too.
-    inside = rows.join(best, rows["campaign_name"].eqNullSafe(best["_best"]), "inner")
-    per_adset = (inside.groupBy("campaign_name", "campaign_spend", "campaign_romi", "adset_name")
-                 .agg(F.sum("spend").alias("adset_spend"), F.sum("value").alias("_val"))
-                 .withColumn("adset_romi",
-                             ops.kpi("romi", "adset_spend", value="_val", places=1)))
-    return (per_adset.orderBy(F.desc_nulls_first("adset_romi"), F.asc_nulls_last("adset_name"))
+    # Facts are summed once; campaign totals follow from the few sums.
+    sums = rows.groupBy("campaign_name", "adset_name").agg(
+        F.sum("spend").alias("adset_spend"), F.sum("value").alias("_val"))
+    campaign = Window.partitionBy("campaign_name")
+    sums = (sums.withColumn("campaign_spend", F.sum("adset_spend").over(campaign))
+            .withColumn("_all", F.sum("_val").over(campaign))
+            .where(F.col("campaign_spend") > F.lit(min_spend)))
+    return (sums.withColumn("campaign_romi",
+                            ops.kpi("romi", "campaign_spend", value="_all", places=1))
+            .withColumn("adset_romi", ops.kpi("romi", "adset_spend", value="_val", places=1))
+            .orderBy(F.desc_nulls_first("campaign_romi"), F.asc_nulls_last("campaign_name"),
+                     F.desc_nulls_first("adset_romi"), F.asc_nulls_last("adset_name"))
             .limit(1)
             .select("campaign_name", "campaign_spend", "campaign_romi", "adset_name",
                     "adset_spend", "adset_romi"))

@@ -10,6 +10,8 @@ from marketlens.operators.markov import path_transitions, removal_effects
 from marketlens.sources.tables import read_table
 
 NO_CHANNEL = "(none)"
+# Pairs of channels that follow each other; the matrix over them is solved on the driver.
+MAX_TRANSITIONS = 1_000_000
 
 
 def session_channels(events: DataFrame) -> DataFrame:
@@ -36,8 +38,10 @@ def web_markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Purchase credit per session channel from a first-order Markov chain, by removal effect."""
     sessions = session_channels(read_table(spark, root, "web_events"))
     transitions = path_transitions(sessions, "user_pseudo_id", ["ts", "session_key"])
-    # Bounded by (channels + 2)^2 rows: the aggregated transition matrix.
-    counts = {(r["src"], r["dst"]): r["n"] for r in transitions.collect()}
+    rows = transitions.limit(MAX_TRANSITIONS + 1).collect()
+    if len(rows) > MAX_TRANSITIONS:
+        raise ValueError("too many channels to attribute; group them first")
+    counts = {(r["src"], r["dst"]): r["n"] for r in rows}
     converted = sum(n for (_, d), n in counts.items() if d == "conversion")
     effects = removal_effects(counts)
     total = sum(effects.values())

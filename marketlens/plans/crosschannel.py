@@ -92,9 +92,15 @@ def web_utm_session_match(spark: SparkSession, root: str) -> DataFrame:
     first = F.min(F.struct("event_timestamp", F.col("_c").isNull(), "_c"))
     sessions = starts.groupBy("_key").agg(first.alias("_f")).select(
         event_date(F.col("_f.event_timestamp")).alias("day"), F.col("_f._c").alias("campaign"))
-    j = sessions.join(paid, ["day", "campaign"], "left")
+    # Counted first: most sessions of a day have no campaign and would share one join key.
+    counted = sessions.groupBy("day", "campaign").agg(F.count(F.lit(1)).alias("_n"))
+    j = counted.join(paid, ["day", "campaign"], "left")
+
+    def total(condition):
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
     g = j.groupBy("day").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count("campaign").alias("sessions_with_campaign"),
-        F.count(F.when(F.col("_paid"), 1)).alias("paid_campaign_sessions"))
+        F.sum("_n").alias("sessions"),
+        total(F.col("campaign").isNotNull()).alias("sessions_with_campaign"),
+        total(F.col("_paid")).alias("paid_campaign_sessions"))
     return g.withColumn("paid_share", ratio("paid_campaign_sessions", "sessions", 4))

@@ -201,16 +201,23 @@ def web_daily_users(spark: SparkSession, root: str) -> DataFrame:
     """Daily active visitors, sessions, events, first-time visitors and purchases."""
     ev = _events(spark, root).select(event_date().alias("event_date"), "user_pseudo_id",
                                      "event_name", session_key().alias("session_key"))
-    # Per visitor and day first (one distinct count per group), then per day.
+    # Visitors and session keys are reduced apart: keys of two visitors can be the same text.
     per_user = ev.groupBy("event_date", "user_pseudo_id").agg(
-        F.count_distinct("session_key").alias("sessions"),
         F.count(F.lit(1)).alias("events"),
         F.max(F.when(F.col("event_name") == "first_visit", 1).otherwise(0)).alias("_fv"),
         F.count(F.when(F.col("event_name") == "purchase", 1)).alias("purchases"))
-    return per_user.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("users"), F.sum("sessions").alias("sessions"),
-        F.sum("events").alias("events"), F.sum("_fv").cast("bigint").alias("new_users"),
-        F.sum("purchases").alias("purchases"))
+    days = per_user.groupBy("event_date").agg(
+        F.count("user_pseudo_id").alias("users"), F.sum("events").alias("events"),
+        F.sum("_fv").cast("bigint").alias("new_users"), F.sum("purchases").alias("purchases"))
+    return _with_sessions(days, ev, "event_date").select(
+        "event_date", "users", "sessions", "events", "new_users", "purchases")
+
+
+def _with_sessions(groups: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """Add the number of distinct session keys of each group; ``groups`` has a row per ``key``."""
+    sessions = (events.select(key, "session_key").distinct().groupBy(key)
+                .agg(F.count("session_key").alias("sessions")).withColumnRenamed(key, "_key"))
+    return groups.join(sessions, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def web_daily_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
@@ -371,22 +378,20 @@ def web_shard_profile(spark: SparkSession, root: str, start: str | None = None,
     flat = ev.select("table_suffix", "user_pseudo_id", "event_name",
                      session_key().alias("session_key"),
                      F.date_diff(shard_day, event_date()).alias("_lag"))
-    # Per shard and visitor first (session keys contain the visitor, so they
-    # are distinct across visitors), then per shard: one shuffle of the full
-    # data instead of an Expand per distinct count.
     per_user = flat.groupBy("table_suffix", "user_pseudo_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("session_key").alias("sessions"),
         F.count(F.when(F.col("event_name") == "purchase", 1)).alias("purchases"),
         F.count(F.when(F.col("_lag") > 0, 1)).alias("late_events"),
         F.max(F.when(F.col("_lag") > 0, F.col("_lag"))).alias("_max_lag"),
         F.count(F.when(F.col("_lag") < 0, 1)).alias("early_events"))
-    return per_user.groupBy("table_suffix").agg(
-        F.sum("events").alias("events"), F.count(F.lit(1)).alias("users"),
-        F.sum("sessions").alias("sessions"), F.sum("purchases").alias("purchases"),
-        F.sum("late_events").alias("late_events"),
+    shards = per_user.groupBy("table_suffix").agg(
+        F.sum("events").alias("events"), F.count("user_pseudo_id").alias("users"),
+        F.sum("purchases").alias("purchases"), F.sum("late_events").alias("late_events"),
         F.coalesce(F.max("_max_lag"), F.lit(0)).cast("int").alias("max_lag_days"),
         F.sum("early_events").alias("early_events"))
+    return _with_sessions(shards, flat, "table_suffix").select(
+        "table_suffix", "events", "users", "sessions", "purchases", "late_events", "max_lag_days",
+        "early_events")
 
 
 def web_param_key_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.events import session_key
 from marketlens.functions.urls import utm_campaign
-from marketlens.operators.markov import path_transitions, removal_effects
+from marketlens.operators.markov import CHANNEL, path_transitions, removal_effects
 from marketlens.plans import ads, attribution, web
 from marketlens.sources.schemas import AD_MEASURES
 from marketlens.sources.tables import load, read_table
@@ -109,12 +109,38 @@ def test_removal_effects_on_a_small_chain(spark):
          ("v3", 3, "A", 0)],
         "visitor string, ts int, channel string, converted int")
     counts = {(r.src, r.dst): r.n for r in path_transitions(sessions).collect()}
-    assert counts == {("start", "A"): 2, ("start", "B"): 1, ("A", "conversion"): 1,
-                      ("A", "B"): 1, ("B", "null"): 1, ("B", "conversion"): 1}
+    a, b = f"{CHANNEL}A", f"{CHANNEL}B"
+    assert counts == {("start", a): 2, ("start", b): 1, (a, "conversion"): 1,
+                      (a, b): 1, (b, "null"): 1, (b, "conversion"): 1}
     effects = removal_effects(counts)
     assert abs(effects["A"] - 0.75) < 1e-9 and abs(effects["B"] - 0.5) < 1e-9
 
 
+def test_removal_effects_equal_one_chain_per_removed_channel():
+    """Made-up transitions, with channels named like the chain's own states."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    names = [f"{CHANNEL}{c}" for c in ("null", "conversion", "start", "mail", "search")]
+    counts = {(a, b): int(rng.integers(1, 30)) for a in ["start", *names]
+              for b in [*names, "conversion", "null"] if rng.random() < 0.8}
+
+    def chance(removed=None):
+        p = dict.fromkeys(["start", *names], 0.0)
+        for _ in range(3000):
+            for a in p:
+                total = sum(n for (s, _), n in counts.items() if s == a)
+                p[a] = 0.0 if a == removed else sum(
+                    n * (1.0 if b == "conversion" else p.get(b, 0.0))
+                    for (s, b), n in counts.items() if s == a) / total
+        return p["start"]
+
+    got = removal_effects(counts)
+    assert set(got) == {n.removeprefix(CHANNEL) for n in names}
+    for n in names:
+        assert abs(got[n.removeprefix(CHANNEL)] - (1 - chance(n) / chance())) < 1e-9
+
+
 def test_markov_attribution_sums_to_converted_paths(spark, sf001):
     rows = attribution.web_markov_channel_attribution(spark, sf001).collect()
     sessions = attribution.session_channels(read_table(spark, sf001, "web_events"))

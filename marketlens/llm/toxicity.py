@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.labelled import held_out, training_labels
-from marketlens.llm.tables import corpus_table, small_batches, stored, unused
+from marketlens.llm.tables import corpus_table, prepare_workers, stored, unused
 from marketlens.llm.words import mixed, word_hashes
 
 #: At most so many examples of each label are learnt from, chosen by a hash of their id.
 TOXIC_EXAMPLES, OTHER_EXAMPLES = 5_000, 20_000
-#: At most so many terms, and how many standard errors their log-odds lie above zero.
-TERMS, LEAST_Z = 4_096, 3.0
+#: At most so many terms; each is so many times likelier in toxic examples than in others,
+#: and its log-odds are so many standard errors above zero.
+TERMS, LEAST_ODDS, LEAST_Z = 4_096, 20.0, 3.0
 NEIGHBOURS = 15
 BLOCK = 64
 #: Votes of the average labelled document that every score starts from.
@@ -36,7 +37,7 @@ SCORE_SCHEMA = ("doc_id long, score double, "
 
 def vectors(docs: DataFrame, terms: np.ndarray) -> DataFrame:
     """Counts of ``terms`` (sorted word hashes) in every document's whole text."""
-    small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     present = np.zeros(1 << 20, bool)
     present[terms & np.uint64(0xFFFFF)] = True
 
@@ -82,8 +83,9 @@ def telling_terms(examples: DataFrame) -> np.ndarray:
     if not toxic or not other:
         return np.zeros(0, np.uint64)
     a, b = F.col("toxic") + 0.5, F.col("other") + 0.5
-    z = (F.log(a / b) - float(np.log((toxic + 1) / (other + 1)))) / F.sqrt(1 / a + 1 / b)
-    best = (counts.withColumn("z", z).where(F.col("z") >= LEAST_Z)
+    odds = F.log(a / b) - float(np.log((toxic + 1) / (other + 1)))
+    z = odds / F.sqrt(1 / a + 1 / b)
+    best = (counts.withColumn("z", z).where((odds >= float(np.log(LEAST_ODDS))) & (z >= LEAST_Z))
             .orderBy(F.desc("z"), "word").limit(TERMS).select("word").collect())
     return np.sort(np.array([r.word for r in best], np.int64).view(np.uint64))
 
@@ -182,7 +184,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic ones among such examples; without labels every score is 0.
     """
     spark = docs.sparkSession
-    small_batches(spark)
+    prepare_workers(spark)
     known = training_labels(labels, "toxic").join(
         docs.select("doc_id").distinct(), "doc_id", "left_semi")
     known = stored(known, "labels")

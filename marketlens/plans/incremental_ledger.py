@@ -11,10 +11,12 @@ adds exactly the month-M rows:
 
 Per-user state (last row, last paying month, row count) and the running
 totals (cumulative revenue, acquired users) are stored per batch, so a batch
-reads its own payments and the previous state, never the ledger history.
-Each batch overwrites only its own partitions and then writes a commit
-marker: a restart resumes at the first uncommitted month, and replaying a
-committed month rewrites identical rows.
+reads its own payments and earlier state, never the ledger history. A batch
+stores the state of the users it touches; each January's stores everyone's, so
+at most a year of batches is read. Each batch overwrites only its own
+partitions and then writes a commit marker: a restart resumes at the first
+uncommitted month, and replaying a committed month rewrites identical rows. The
+marker holds the month's number of payments, so one that arrives later is noticed.
 """
 
 from __future__ import annotations
@@ -59,7 +61,7 @@ def _month_batches(payments: DataFrame) -> list[dt.date]:
 
 
 def apply_month(spark: SparkSession, payments: DataFrame, users: DataFrame, month: dt.date,
-                store: str, previous: dt.date | None) -> None:
+                store: str, previous: dt.date | None, payments_in_month: int) -> None:
     """Compute and store the ledger rows, state and totals of one month, then mark it committed."""
     nxt = _add_months(month, 1)
     batch = (payments.where((F.col("payment_date") >= F.lit(month))
@@ -72,7 +74,12 @@ def apply_month(spark: SparkSession, payments: DataFrame, users: DataFrame, mont
     else:
         state = (spark.read.schema(STATE_DDL + ", batch_month DATE")
                  .parquet(os.path.join(store, "state"))
-                 .where(F.col("batch_month") == F.lit(previous)).drop("batch_month"))
+                 .where((F.col("batch_month") >= F.lit(previous.replace(month=1)))
+                        & (F.col("batch_month") <= F.lit(previous)))
+                 .groupBy("user_id")
+                 .agg(F.max_by(F.struct("last_month", "last_status", "last_revenue",
+                                        "last_paying_month", "lt"), "batch_month").alias("s"))
+                 .select("user_id", "s.*"))
         # One stored row of two numbers per committed month.
         t = (spark.read.schema("value DECIMAL(38,2), acquired BIGINT, batch_month DATE")
              .parquet(os.path.join(store, "totals"))
@@ -130,14 +137,15 @@ def apply_month(spark: SparkSession, payments: DataFrame, users: DataFrame, mont
                           F.col("status").alias("last_status"),
                           F.col("rev").alias("last_revenue"),
                           F.col("paying_month").alias("last_paying_month"), "lt")
-    carried = state.join(rows.select("user_id"), "user_id", "left_anti")
-    replace_partitions(carried.unionByName(touched).withColumn("batch_month", F.lit(month)),
+    if month.month == 1:
+        touched = touched.unionByName(state.join(rows.select("user_id"), "user_id", "left_anti"))
+    replace_partitions(touched.withColumn("batch_month", F.lit(month)),
                        os.path.join(store, "state"), ["batch_month"])
     replace_partitions(
         spark.createDataFrame([(value, acquired, month)],
                               "value DECIMAL(38,2), acquired BIGINT, batch_month DATE"),
         os.path.join(store, "totals"), ["batch_month"])
-    fs.write_text(spark, os.path.join(store, "_committed", month.isoformat()), "")
+    fs.write_text(spark, os.path.join(store, "committed", month.isoformat()), str(payments_in_month))
 
 
 def revenue_ledger_upsert(spark: SparkSession, root: str, store: str | None = None,
@@ -149,8 +157,18 @@ def revenue_ledger_upsert(spark: SparkSession, root: str, store: str | None = No
     """
     store = store or job_dir(spark, "revenue_ledger_upsert", root)
     payments, users = load(spark, root, "games_payments", "games_paid_users")
-    done = set(fs.list_names(spark, os.path.join(store, "_committed")))
+    marks = os.path.join(store, "committed")
+    done = {}
+    if fs.list_names(spark, marks):
+        done = {r.name: r.value for r in spark.read.text(marks).select(
+            F.col("_metadata.file_name").alias("name"), "value").collect()}
     months = _month_batches(payments)
+    # One number per calendar month.
+    counts = {r[0]: r[1] for r in payments.groupBy(F.trunc("payment_date", "month")).count().collect()}
+    late = [m for m in months if done.get(m.isoformat(), str(counts.get(m, 0))) != str(counts.get(m, 0))]
+    if late:
+        raise ValueError(f"payments of committed months have changed: {', '.join(map(str, late))}; "
+                         "rebuild the ledger in a new store")
     processed = 0
     previous = None
     for month in months:
@@ -159,7 +177,7 @@ def revenue_ledger_upsert(spark: SparkSession, root: str, store: str | None = No
             continue
         if stop_after is not None and processed >= stop_after:
             break
-        apply_month(spark, payments, users, month, store, previous)
+        apply_month(spark, payments, users, month, store, previous, counts.get(month, 0))
         processed += 1
         previous = month
     return (spark.read.parquet(os.path.join(store, "ledger")).select(*LEDGER_COLUMNS))

@@ -606,28 +606,21 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str] = ORDERED_STEPS) -> D
 
     The earliest qualifying time of step j is the first event of that step at
     or after the time reached at step j-1; greedy earliest matching is
-    optimal, so step j is reached exactly when that time exists. Each step is
-    one equi-join of that step's events with the previous step's per-session
-    times, so no session's events are ever collected together.
+    optimal, so step j is reached exactly when that time exists. Events are
+    dealt out by session once; every step is a window over the same sessions.
     """
     flat = (events.select(session_key().alias("session_key"), "event_name", "event_timestamp",
                           F.col("traffic_source.medium").alias("medium"))
             .where(F.col("session_key").isNotNull()))
-    sessions = flat.groupBy("session_key").agg(
-        wops.earliest("event_timestamp", "medium").alias("medium"))
-    reached = None
+    whole = Window.partitionBy("session_key")
     for i, step in enumerate(steps, start=1):
-        step_events = flat.where(F.col("event_name") == step).select("session_key",
-                                                                      "event_timestamp")
-        if reached is None:
-            cur = step_events
-        else:
-            cur = step_events.join(reached, "session_key").where(
-                F.col("event_timestamp") >= F.col("_t"))
-        cur = cur.groupBy("session_key").agg(F.min("event_timestamp").alias("_t"))
-        sessions = sessions.join(cur.select("session_key", F.lit(1).alias(f"_s{i}")),
-                                 "session_key", "left")
-        reached = cur
+        fits = F.col("event_name") == step
+        if i > 1:
+            fits = fits & (F.col("event_timestamp") >= F.col(f"_s{i - 1}"))
+        flat = flat.withColumn(f"_s{i}", F.min(F.when(fits, F.col("event_timestamp"))).over(whole))
+    sessions = flat.groupBy("session_key").agg(
+        wops.earliest("event_timestamp", "medium").alias("medium"),
+        *[F.max(f"_s{i}").alias(f"_s{i}") for i in range(1, len(steps) + 1)])
     g = sessions.groupBy("medium").agg(
         *[F.count(f"_s{i}").alias(f"_n{i}") for i in range(1, len(steps) + 1)])
     stacked = F.explode(F.array(*[

@@ -1,12 +1,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators.revenue import user_ledger
 from marketlens.plans import incremental_ledger, publish, revenue
 from marketlens.sources.schemas import AD_MEASURES
 from marketlens.sources.tables import load, read_table
+from marketlens.streaming import jobs
 from tests.compare import rows_equal
 
 
@@ -65,6 +67,11 @@ def test_reload_merge_replaces_restated_days(spark, sf001, tmp_path):
     same_day = after.where((F.col("channel") == "facebook") & (F.col("ad_date") == day))
     assert same_day.count() == 1 and same_day.first().spend == 7
     assert after.count() == before_total - n_day + 1
+    # The job merges a delivery into what is stored: the day restated above stays.
+    other = load(spark, sf001, "facebook_ads_basic_daily")[0].where(F.col("ad_date") > day)
+    again = publish.ads_daily_reload_merge(spark, sf001, out=out, delivery=other)
+    assert again.where((F.col("channel") == "facebook") & (F.col("ad_date") == day)).count() == 1
+    assert again.count() == before_total - n_day + 1
 
 
 def test_shards_ingest_is_idempotent_and_repairs_an_interrupted_shard(spark, sf001, tmp_path):
@@ -115,6 +122,36 @@ def test_ledger_upsert_restarts_and_equals_batch_ledger(spark, sf001, tmp_path):
     assert ok, msg
     replay = incremental_ledger.revenue_ledger_upsert(spark, sf001, store=store).collect()
     assert rows_equal(replay, expected)[0]
+    # A batch outside January stores the state of the users it touches, not of all.
+    state = spark.read.parquet(os.path.join(store, "state")).groupBy("batch_month").count()
+    rows_of = {r.payment_month: r["count"] for r in
+               spark.createDataFrame(rows).groupBy("payment_month").count().collect()}
+    assert all(r["count"] == rows_of[r.batch_month] for r in state.collect() if r.batch_month.month > 1)
+    # Made-up late payment for a committed month.
+    late = payments.unionByName(payments.limit(1))
+    root = str(tmp_path / "late")
+    late.write.parquet(os.path.join(root, "games_payments.parquet"))
+    users.write.parquet(os.path.join(root, "games_paid_users.parquet"))
+    with pytest.raises(ValueError, match="committed months"):
+        incremental_ledger.revenue_ledger_upsert(spark, root, store=store)
+
+
+def test_rows_added_to_a_landed_shard_are_landed_and_streamed(spark, sf001, tmp_path):
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    events = read_table(spark, sf001, "web_events").where("table_suffix < '20201108'")
+    events.write.partitionBy("table_suffix").parquet(os.path.join(root, "web_events"))
+    first = publish.web_shards_ingest(spark, root, out=out).count()
+    counted = jobs.web_stream_event_counts(spark, root, store=str(tmp_path / "s"))
+    assert counted.agg(F.sum("events")).first()[0] == first == events.count()
+    # Made-up rows: some join an old shard, others a shard without a calendar date.
+    more = events.limit(20).withColumn("table_suffix", F.when(
+        F.rand(1) < 0.5, "intraday").otherwise("20201101"))
+    more = spark.createDataFrame(more.collect(), events.schema)
+    more.write.mode("append").partitionBy("table_suffix").parquet(os.path.join(root, "web_events"))
+    valid = more.where("table_suffix = '20201101'").count()
+    assert publish.web_shards_ingest(spark, root, out=out).count() == first + valid
+    counted = jobs.web_stream_event_counts(spark, root, store=str(tmp_path / "s"))
+    assert counted.agg(F.sum("events")).first()[0] == first + 20
 
 
 def test_shards_ingest_quarantines_invalid_suffixes(spark, sf001, tmp_path):

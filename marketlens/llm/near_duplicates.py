@@ -8,8 +8,8 @@ number per shingle and a few hundred darts, not shingles times coordinates.
 
 Documents that share a band of coordinates are candidates. In each such bucket all
 members are compared with one centre, the member with most company, by the exact
-similarity of their shingle sets. Where that leaves several classes in a bucket, the
-next centre follows, until every bucket is one class or has no pair left to compare.
+similarity of their shingle sets. Where that leaves several classes in a bucket, their
+members are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.graph import components
-from marketlens.llm.tables import corpus_table, small_batches, stored, unused
+from marketlens.llm.tables import corpus_table, prepare_workers, stored, unused
 from marketlens.llm.words import mixed, shingle_hashes, word_hashes
 
 SIMILARITY = 0.8
 #: 24 bands of 6: a pair at similarity 0.8 shares none in one case of a thousand.
 BANDS, ROWS = 24, 6
+#: With no more candidate pairs than so many for each document, centres would save nothing.
+PAIRS_PER_DOCUMENT = 4
+#: Members of a bucket in a block, of which a task holds two.
+BLOCK_MEMBERS = 512
 _STEP = np.uint64(0xD1342543DE82EF95)
 _SKETCH_SCHEMA = "doc_id long, content binary, bands array<long>, size int, shingles binary"
 
@@ -102,7 +106,7 @@ def _sketch(texts: list[str]) -> dict[str, list]:
 
 def sketches(docs: DataFrame) -> DataFrame:
     """Digest, bands and shingle set of every document's whole text."""
-    small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches):
         for batch in batches:
@@ -131,7 +135,51 @@ def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return joined.where(alike("_x", "_y")).select("a", "b")
 
 
-def _links(sketched: DataFrame, similarity: float) -> DataFrame | None:
+def _compared(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links between members of different classes (``root``) that share a bucket.
+
+    A bucket is dealt into blocks of bounded size, and every two blocks meet in a task that
+    holds each member's shingle set once; only links leave it.
+    """
+    company = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    blocks = (F.col("n") / BLOCK_MEMBERS).cast("long") + 1
+    dealt = (members.join(company, "bucket").withColumn("blocks", blocks)
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("bucket", "node", "root", "block", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high")))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        size = group["shingles"].map(len).to_numpy() // 4
+        order = np.argsort(size, kind="stable")
+        group, size = group.iloc[order], size[order]
+        node, root = group["node"].to_numpy(), group["root"].to_numpy()
+        block, across = group["block"].to_numpy(), group["low"].iloc[0] != group["high"].iloc[0]
+        _, code = np.unique(np.frombuffer(b"".join(group["shingles"]), "<u4"), return_inverse=True)
+        starts = np.concatenate([[0], np.cumsum(size)])
+        present = np.zeros(len(code), bool)
+        found = []
+        for i in range(len(group) - 1):
+            # Larger sets up to the size at which the similarity can still be reached.
+            end = np.searchsorted(size, size[i] / least, "right")
+            if end <= i + 1:
+                continue
+            own = code[starts[i]:starts[i + 1]]
+            present[own] = True
+            common = np.add.reduceat(present[code[starts[i + 1]:starts[end]]],
+                                     starts[i + 1:end] - starts[i + 1], dtype=np.int64)
+            present[own] = False
+            later = slice(i + 1, end)
+            alike = ((common >= least * (size[i] + size[later] - common)) & (root[later] != root[i])
+                     & ((block[later] != block[i]) | (not across)))
+            found += [(node[i], other) for other in node[later][alike]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return dealt.join(sets, "node").groupBy("bucket", "low", "high").applyInPandas(
+        compare, "a long, b long")
+
+
+def _links(sketched: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) that connect every class of different shingle sets."""
     # One document stands for all with its shingle set.
     nodes = (sketched.where("size > 0").groupBy("content")
@@ -147,38 +195,23 @@ def _links(sketched: DataFrame, similarity: float) -> DataFrame | None:
                   .dropDuplicates(["node"]), "shingles")
     pending = stored(members.drop("company").join(crowd, "node")
                      .withColumn("root", F.col("node")), "members")
-    links, bound = None, nodes.count()
-    while True:
-        left = pending.groupBy("bucket").count().agg(
-            F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
-        if not left:
-            return links
-        last = left <= bound  # few enough to compare every pair that is left
-        if last:
-            other = pending.select("bucket", *(F.col(c).alias(f"_{c}") for c in
-                                               ("node", "size", "root")))
-            pairs = pending.join(other, "bucket").where("node < _node")
-        else:
-            centres = pending.groupBy("bucket").agg(
-                F.max(F.struct("crowd", "node", "size", "root")).alias("c")).select(
-                "bucket", *(F.col(f"c.{c}").alias(f"_{c}") for c in ("node", "size", "root")))
-            pairs = pending.join(centres, "bucket")
-        near = (F.least("size", "_size") >= similarity * F.greatest("size", "_size") - 1)
-        pairs = (pairs.where((F.col("root") != F.col("_root")) & near)
-                 .select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b"))
-                 .distinct())
-        found = stored(_alike(pairs, sets, similarity), "links")
-        links = found if links is None else links.union(found)
-        if last:
-            return links
-        roots = components(links)
+    links = None
+    # Pairs of members; where they are many, most are of large classes around one text.
+    pairs = members.agg(F.sum(F.col("company") - 1) / 2).first()[0] or 0
+    if pairs > PAIRS_PER_DOCUMENT * nodes.count():
+        centres = pending.groupBy("bucket").agg(F.max(F.struct("crowd", "node", "size")).alias("c"))
+        near = F.least("size", "c.size") >= similarity * F.greatest("size", "c.size") - 1
+        spokes = (pending.join(centres, "bucket").where(near & (F.col("node") != F.col("c.node")))
+                  .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")))
+        roots = components(_alike(spokes.distinct(), sets, similarity))
         links = stored(roots.select(F.col("node").alias("a"), F.col("root").alias("b")), "links")
-        rest = (pending.join(centres.select("bucket", F.col("_node").alias("node")),
-                             ["bucket", "node"], "left_anti").drop("root")
-                .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        open_buckets = rest.groupBy("bucket").agg(
+        pending = (pending.drop("root").join(roots, "node", "left")
+                   .withColumn("root", F.coalesce("root", "node")))
+        mixed_buckets = pending.groupBy("bucket").agg(
             F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        pending = stored(rest.join(open_buckets.select("bucket"), "bucket", "left_semi"), "members")
+        pending = stored(pending.join(mixed_buckets.select("bucket"), "bucket", "left_semi"), "members")
+    found = _compared(pending.select("bucket", "node", "root"), sets, similarity)
+    return found if links is None else links.union(found)
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -194,11 +227,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     sketched = stored(sketches(docs), "sketches")
     links = _links(sketched, similarity)
     same = sketched.groupBy("content").agg(F.min("doc_id").alias("node"))
-    if links is not None:
-        same = same.join(components(links), "node", "left")
-    else:
-        same = same.withColumn("root", F.lit(None).cast("long"))
-    same = same.select("content", F.coalesce("root", "node").alias("class_id"))
+    same = same.join(components(links), "node", "left").select("content", F.coalesce("root", "node").alias("class_id"))
     return sketched.select("doc_id", "content").join(same, "content").select("doc_id", "class_id")
 
 

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from marketlens.llm import near_duplicates
 from marketlens.llm.graph import components
 from marketlens.llm.near_duplicates import (dart_signatures, duplicate_classes,
                                             without_near_duplicates)
@@ -47,7 +48,10 @@ def made_texts():
     return texts
 
 
-def test_classes_equal_brute_force(spark):
+@pytest.mark.parametrize("pairs_per_document, members", [(0, 512), (0, 3), (99, 5)])
+def test_classes_equal_brute_force(spark, monkeypatch, pairs_per_document, members):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_DOCUMENT", pairs_per_document)
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", members)
     texts = made_texts()
     docs = spark.createDataFrame([(i, t, i, "x") for i, t in enumerate(texts)],
                                  "doc_id long, text string, node long, content string")

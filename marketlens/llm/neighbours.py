@@ -1,9 +1,10 @@
 """Exact nearest vectors by inner product, read from sorted lists.
 
 Each dimension of a group of vectors is a list sorted by value. For a query the lists
-are read in step, from the end that adds most to the score. What was read bounds every
-vector's score from below, what may still follow bounds it from above. Reading stops when
-only few vectors can still be among the best, and their scores are then computed in full.
+are read in step, from the end that adds most to the score. What was read and what may
+still follow bound every vector's score from below and above. Reading stops when only few
+vectors can still be among the best, and their scores are then computed in full. The
+bounds of many queries are computed together, as matrix products.
 
 Vectors and queries are dealt into groups of bounded size, so a task never holds more
 than one group of each; every query meets every group.
@@ -16,9 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import corpus_table, stored
+from marketlens.llm.tables import corpus_table, prepare_workers, stored
 
-VECTORS_PER_GROUP, QUERIES_PER_GROUP = 8192, 2048
+VECTORS_PER_GROUP, QUERIES_PER_GROUP, QUERIES_AT_ONCE = 8192, 2048, 128
+#: Share of each list read before the bounds are first compared. In many dimensions, a
+#: vector is only ruled out once most of its components are known.
+FIRST_READ = (7, 8)
 #: Reading stops when no more vectors than so many for each one wanted can qualify.
 OPEN_PER_RESULT = 16
 
@@ -35,39 +39,50 @@ def integer_vector(embedding: Column, scale: int = 256) -> Column:
 
 
 class SortedLists:
-    """The vectors of a group with one sorted list for each dimension."""
+    """The vectors of a group with a sorted list for each dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.order = np.argsort(-self.vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(self.vectors, self.order, 0).astype(float)
-
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors besides the query's own row."""
-        n = len(self.ids)
-        own = np.flatnonzero(self.ids == query_id)
-        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        order = np.hstack([self.order[:, up], self.order[::-1, down]])
-        gain = np.hstack([self.values[:, up] * query[up], self.values[::-1, down] * query[down]])
-        depth = max(k, n // 8)
-        while True:
-            depth = min(n, depth)
-            seen, read = order[:depth].ravel(), gain[:depth]
-            if depth == n or not seen.size:
-                left = np.arange(n)
-            else:
-                low = np.bincount(seen, (read - gain[-1]).ravel(), n) + gain[-1].sum()
-                high = np.bincount(seen, (read - read[-1]).ravel(), n) + read[-1].sum()
-                low[own] = -np.inf
-                left = np.flatnonzero(high >= np.partition(low, n - k)[n - k])
-            if depth == n or len(left) <= OPEN_PER_RESULT * k or not seen.size:
-                break
-            depth *= 2
-        left = np.setdiff1d(left, own)
-        scores = self.vectors[left] @ query
-        top = np.lexsort((self.ids[left], -scores))[:k]
-        return self.ids[left][top], scores[top]
+        self.ids, self.vectors = ids, vectors.astype(float)
+        order = np.argsort(self.vectors, axis=0, kind="stable")
+        self.sorted = np.take_along_axis(self.vectors, order, 0)
+        self.place = np.argsort(order, axis=0, kind="stable")
+
+    def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest scores of all vectors after ``depth`` entries of each list.
+
+        A list is read from its end where the query's component is positive, else from its
+        start. An entry not read lies between the last one read and the far end.
+        """
+        n, up, down = len(self.ids), np.maximum(queries, 0), np.minimum(queries, 0)
+        high_read, low_read = self.place >= n - depth, self.place < depth
+        first, last = self.sorted[0], self.sorted[-1]
+        low = (up @ np.where(high_read, self.vectors, first).T
+               + down @ np.where(low_read, self.vectors, last).T)
+        high = (up @ np.where(high_read, self.vectors, self.sorted[n - depth]).T
+                + down @ np.where(low_read, self.vectors, self.sorted[depth - 1]).T)
+        return low, high
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple]:
+        """Per query its id, and ids and scores of the ``k`` best vectors besides its own row."""
+        found, n = [], len(self.ids)
+        depth = -(-n * FIRST_READ[0] // FIRST_READ[1])
+        waiting = np.arange(len(query_ids))
+        while len(waiting):
+            low, high = self.bounds(queries[waiting].astype(float), depth)
+            unready = []
+            for i, least, most in zip(waiting, low, high):
+                own = self.ids == query_ids[i]
+                least[own] = -np.inf
+                left = np.flatnonzero((most >= np.partition(least, n - k)[n - k]) & ~own
+                                      if n > k else ~own)
+                if depth < n and len(left) > OPEN_PER_RESULT * k:
+                    unready.append(i)
+                    continue
+                scores = (self.vectors[left] @ queries[i]).astype(np.int64)
+                top = np.lexsort((self.ids[left], -scores))[:k]
+                found.append((query_ids[i], self.ids[left][top], scores[top]))
+            waiting, depth = np.array(unready, int), n
+        return found
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -78,6 +93,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     with the query's id is its own and no result. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; equal scores are ranked by ``vec_id``.
     """
+    prepare_workers(vectors.sparkSession)
+
     def usable(df: DataFrame) -> DataFrame:
         return (df.where("vec_id is not null and vector is not null")
                 .select("vec_id", "vector", F.size("vector").alias("dimension")))
@@ -98,10 +115,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     def search(wanted: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(wanted) and len(group):
-            lists = SortedLists(group["vec_id"].to_numpy(), np.stack(group["vector"]).astype(np.int64))
-            for query_id, query in zip(wanted["vec_id"], wanted["vector"]):
-                ids, scores = lists.best(query_id, np.asarray(query, np.int64), k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
+            lists = SortedLists(group["vec_id"].to_numpy(), np.stack(group["vector"]))
+            ids, rows = wanted["vec_id"].to_numpy(), np.stack(wanted["vector"]).astype(np.int64)
+            for at in range(0, len(ids), QUERIES_AT_ONCE):
+                part = slice(at, at + QUERIES_AT_ONCE)
+                found += [pd.DataFrame({"query_id": q, "vec_id": v, "score": s})
+                          for q, v, s in lists.best(ids[part], rows[part], k)]
         return pd.concat(found) if found else pd.DataFrame(
             {c: np.zeros(0, np.int64) for c in ("query_id", "vec_id", "score")})
 

@@ -36,10 +36,11 @@ def test_lists_with_ties_zeros_and_small_groups():
     for n in (1, 2, 5, 6, 7, 300):
         vectors = rng.integers(-2, 3, (n, 4))
         lists = SortedLists(rng.permutation(n), vectors)
-        for q in range(min(n, 40)):
-            query = lists.vectors[q] if q else np.zeros(4, np.int64)
-            scores = sorted((-int(v @ query), i) for i, v in enumerate(lists.vectors) if i != q)[:5]
-            ids, got = lists.best(q, query, 5)
+        queries = vectors[:40].copy()
+        queries[0] = 0
+        for q, ids, got in lists.best(lists.ids[:40], queries, 5):
+            query = queries[np.flatnonzero(lists.ids == q)[0]]
+            scores = sorted((-int(v @ query), i) for i, v in zip(lists.ids, vectors) if i != q)[:5]
             assert list(zip((-got).tolist(), ids.tolist())) == scores
 
 

@@ -45,9 +45,6 @@ def prepare_workers(spark: SparkSession) -> None:
         workers["PYTHONPATH"] = os.pathsep.join([*paths, home])
 
 
-small_batches = prepare_workers
-
-
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}

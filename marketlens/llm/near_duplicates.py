@@ -227,7 +227,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     sketched = stored(sketches(docs), "sketches")
     links = _links(sketched, similarity)
     same = sketched.groupBy("content").agg(F.min("doc_id").alias("node"))
-    same = same.join(components(links), "node", "left").select("content", F.coalesce("root", "node").alias("class_id"))
+    same = same.join(components(links), "node", "left").select(
+        "content", F.coalesce("root", "node").alias("class_id"))
     return sketched.select("doc_id", "content").join(same, "content").select("doc_id", "class_id")
 
 

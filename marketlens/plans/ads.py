@@ -13,7 +13,7 @@ KPIs are exact ratios of group sums rounded half away from zero:
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import ratio
@@ -103,6 +103,56 @@ def ads_best_adset_in_best_campaign(spark: SparkSession, root: str,
                     "adset_spend", "adset_romi"))
 
 
+def _campaign_names(name) -> Column:
+    """A campaign name for comparison; NULL if nothing is left of it."""
+    return F.nullif(F.lower(F.regexp_replace(name, r"^[ \t\r\n]+|[ \t\r\n]+$", "")), F.lit(""))
+
+
+def campaign_groups(named: DataFrame) -> DataFrame:
+    """The smallest name of every group of references that share names, by any chain.
+
+    ``named`` has ``ref`` and ``name``. Each round passes the smallest name known to a
+    reference on to its names, and to their references; renamed campaigns make short
+    chains, so few rounds do. Returns ``ref`` and ``campaign``.
+    """
+    labels = named.select("ref", "name", F.col("name").alias("campaign"))
+    while True:
+        low = labels.withColumn("low", F.min("campaign").over(Window.partitionBy("ref")))
+        low = low.withColumn("low", F.min("low").over(Window.partitionBy("name"))).checkpoint()
+        if not low.where(F.col("low") < F.col("campaign")).limit(1).count():
+            return low.select("ref", "campaign").distinct()
+        labels = low.select("ref", "name", F.col("low").alias("campaign"))
+
+
+def ads_campaign_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Which campaign ids and names of both channels are one campaign, with their rows and spend."""
+    fb, camp, google = load(spark, root, "facebook_ads_basic_daily", "facebook_campaign",
+                            "google_ads_basic_daily")
+
+    def totals(rows, channel, ref):
+        return rows.groupBy(F.lit(channel).alias("channel"), F.col(ref).alias("campaign_ref")).agg(
+            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"))
+
+    google_refs = totals(google, ops.GOOGLE, "campaign_name")
+    dimension = camp.select(F.lit(ops.FACEBOOK).alias("channel"),
+                            F.col("campaign_id").alias("campaign_ref"),
+                            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("spend"))
+    refs = (totals(fb, ops.FACEBOOK, "campaign_id").unionByName(dimension.distinct())
+            .unionByName(google_refs).groupBy("channel", "campaign_ref")
+            .agg(F.sum("rows").alias("rows"), F.sum("spend").alias("spend"))
+            .where(F.col("campaign_ref").isNotNull()))
+    named = (camp.select(F.lit(ops.FACEBOOK).alias("channel"), F.col("campaign_id").alias("campaign_ref"),
+                         _campaign_names("campaign_name").alias("name"))
+             .unionByName(google_refs.select("channel", "campaign_ref",
+                                             _campaign_names("campaign_ref").alias("name")))
+             .dropna().distinct())
+    groups = campaign_groups(named.select(F.struct("channel", "campaign_ref").alias("ref"), "name"))
+    groups = groups.select("ref.channel", "ref.campaign_ref", "campaign")
+    return refs.join(groups, ["channel", "campaign_ref"], "left").select(
+        "channel", "campaign_ref", F.coalesce("campaign", "campaign_ref").alias("campaign"), "rows",
+        "spend")
+
+
 def _utm_rows(spark: SparkSession, root: str, decode: bool, fill: bool) -> DataFrame:
     fb, adsets, camp, google = load(spark, root, "facebook_ads_basic_daily", "facebook_adset",
                                     "facebook_campaign", "google_ads_basic_daily")

@@ -252,3 +252,18 @@ FROM c
 WHERE capture IS NOT NULL AND lower(capture) <> 'nan'
 GROUP BY 1
 """
+
+ADS_CAMPAIGN_IDENTITY = r"""
+WITH RECURSIVE r AS (
+  SELECT 'facebook' AS channel, campaign_id AS ref, NULL AS name, spend, 1 AS n FROM facebook_ads_basic_daily
+  UNION ALL SELECT 'facebook', campaign_id, campaign_name, NULL, 0 FROM facebook_campaign
+  UNION ALL SELECT 'google', campaign_name, campaign_name, spend, 1 FROM google_ads_basic_daily),
+named AS (SELECT DISTINCT channel || ':' || ref AS id, lower(trim(name, E' \t\r\n')) AS name
+          FROM r WHERE lower(trim(name, E' \t\r\n')) <> ''),
+reach AS (SELECT id, name FROM named
+          UNION SELECT reach.id, b.name FROM reach JOIN named a USING (name) JOIN named b ON a.id = b.id)
+SELECT channel, ref AS campaign_ref,
+       coalesce((SELECT min(name) FROM reach WHERE id = channel || ':' || ref), ref) AS campaign,
+       sum(n)::BIGINT AS rows, coalesce(sum(spend), 0)::BIGINT AS spend
+FROM r WHERE ref IS NOT NULL GROUP BY channel, ref
+"""

@@ -370,6 +370,26 @@ def web_page_path_conversion(spark: SparkSession, root: str, start: str = "20200
     return g.withColumn("conversion", ratio("purchase_sessions", "sessions", 2, 100))
 
 
+def web_page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Where visitors go next from each page, and how often they leave there.
+
+    Successive views of one page are one visit; a visit without a next page is
+    the session's last.
+    """
+    views = (_events(spark, root).where(F.col("event_name") == "page_view")
+             .select("user_pseudo_id", session_id().alias("sid"), "event_timestamp",
+                     page_path(event_param("page_location", "string_value")).alias("page_path"))
+             .where(F.col("sid").isNotNull() & F.col("page_path").isNotNull()))
+    order = Window.partitionBy("user_pseudo_id", "sid").orderBy("event_timestamp", "page_path")
+    visits = (views.withColumn("_before", F.lag("page_path").over(order))
+              .where(~F.col("page_path").eqNullSafe(F.col("_before")))
+              .select("page_path", F.lead("page_path").over(order).alias("next_page_path")))
+    moves = visits.groupBy("page_path", "next_page_path").agg(F.count(F.lit(1)).alias("moves"))
+    total = F.sum("moves").over(Window.partitionBy("page_path"))
+    return moves.withColumn("_visits", total).select(
+        "page_path", "next_page_path", "moves", ratio("moves", "_visits", 4).alias("share"))
+
+
 def web_shard_profile(spark: SparkSession, root: str, start: str | None = None,
                       end: str | None = None) -> DataFrame:
     """Per export shard: events, visitors, sessions, purchases and late- or early-arriving events."""

@@ -230,6 +230,18 @@ SELECT page_path, count(*) AS sessions, coalesce(sum(purchases), 0)::BIGINT AS p
 FROM s LEFT JOIN bought USING (u, sid) WHERE n = 1 GROUP BY ALL
 """
 
+WEB_PAGE_FLOW = f"""
+WITH {_LANDINGS},
+v AS (SELECT u, sid, t, page_path,
+             lag(page_path) OVER (PARTITION BY u, sid ORDER BY t, page_path) AS before
+      FROM paths WHERE event_name = 'page_view' AND page_path IS NOT NULL),
+n AS (SELECT page_path, lead(page_path) OVER (PARTITION BY u, sid ORDER BY t, page_path)
+               AS next_page_path
+      FROM v WHERE page_path IS DISTINCT FROM before),
+m AS (SELECT page_path, next_page_path, count(*) AS moves FROM n GROUP BY ALL)
+SELECT *, {exact_div('moves', 'sum(moves) OVER (PARTITION BY page_path)', 4)} AS share FROM m
+"""
+
 WEB_SHARD_PROFILE = f"""
 WITH e AS (SELECT table_suffix, user_pseudo_id, event_name, {session_key()} AS k,
                   date_diff('day', {event_date()},

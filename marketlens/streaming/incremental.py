@@ -37,8 +37,11 @@ def run_incremental(spark: SparkSession, stream: DataFrame, store: str, part: st
         rows = partial(batch).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(rows, partials_path, [part, "batch_id"])
         # The touched values are the partition keys of one batch (days or
-        # months), bounded by the calendar span of the batch.
-        touched = [r[0] for r in rows.select(part).distinct().collect()]
+        # months), bounded by the calendar span of the batch. They are read from
+        # what was written, so the batch is computed once.
+        written = spark.read.schema(rows.schema).parquet(partials_path)
+        touched = [r[0] for r in written.where(F.col("batch_id") == batch_id).select(part)
+                   .distinct().collect()]
         if not touched:
             return
         stored = (spark.read.option("basePath", partials_path).parquet(partials_path)

@@ -4,6 +4,7 @@ from marketlens.plans import ads, ads_sql
 from tests.compare import check_against_sql
 
 CASES = [
+    ("ads_campaign_identity", ads_sql.ADS_CAMPAIGN_IDENTITY),
     ("ads_daily_kpis", ads_sql.ADS_DAILY_KPIS),
     ("ads_top_campaign", ads_sql.ADS_TOP_CAMPAIGN),
     ("ads_cross_channel_kpis", ads_sql.ADS_CROSS_CHANNEL_KPIS),

@@ -19,6 +19,7 @@ CASES = [
     ("web_landing_page_conversion", web_sql.WEB_LANDING_PAGE_CONVERSION),
     ("web_landing_page_campaign_conversion", web_sql.WEB_LANDING_PAGE_CAMPAIGN_CONVERSION),
     ("web_page_path_conversion", web_sql.WEB_PAGE_PATH_CONVERSION),
+    ("web_page_flow", web_sql.WEB_PAGE_FLOW),
     ("web_shard_profile", web_sql.WEB_SHARD_PROFILE),
     ("web_param_key_profile", web_sql.WEB_PARAM_KEY_PROFILE),
     ("web_user_summary", web_sql.WEB_USER_SUMMARY),

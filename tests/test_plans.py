@@ -49,10 +49,11 @@ def test_ledger_has_no_unpartitioned_window_over_user_rows(spark, sf001):
     for spec in specs:
         first = spec.split(",")[0].strip()
         if " ASC " in first + " " or " DESC " in first + " ":
-            # An order without partition keys: allowed only on month totals or partition counts.
-            assert first.startswith(("payment_month", "_pid")), spec
+            # An order without partition keys: allowed only on month totals or range counts.
+            assert first.startswith(("payment_month", "_range")), spec
         else:
-            assert first.startswith("user_id"), spec
+            # Ranges of the acquisition numbering are many and of about equal size.
+            assert first.startswith(("user_id", "_range")), spec
 
 
 def test_small_dimensions_are_broadcast(spark, sf001):

@@ -1,7 +1,8 @@
 """Toxicity by the nearest labelled examples.
 
 Terms that toxic examples use far more often than others, in many contexts, span the
-space; documents and examples are TF-IDF vectors in it. The most similar examples by
+space; documents and examples are TF-IDF vectors in it, divided by the norm over all words
+of the text, so that one chance term in a long text weighs little. The most similar examples by
 cosine are found exactly: the inverted index is cut into blocks of examples, the
 largest weight of each term in each block bounds what the block can score, and blocks
 are read best first until none left can hold a nearer example. The examples vote with
@@ -28,37 +29,93 @@ TOXIC_EXAMPLES, OTHER_EXAMPLES = 5_000, 20_000
 TERMS, LEAST_ODDS, LEAST_Z = 4_096, 20.0, 3.0
 NEIGHBOURS = 15
 BLOCK = 64
-#: Votes of the average labelled document that every score starts from.
-PRIOR_VOTES = 0.5
-VECTOR_SCHEMA = "doc_id long, terms array<int>, counts array<int>"
+#: Votes of the average labelled document that every score starts from. Of several values,
+#: this one errs least on training labels, each scored by the other examples.
+PRIOR_VOTES = 0.1
+#: Words in at least one of so many documents have their weights in memory; those of rarer
+#: words, which may be any number, are joined.
+COMMON_IN = 10_000
+VECTOR_SCHEMA = ("doc_id long, terms array<int>, counts array<int>, rest double, "
+                 "rare array<struct<word: bigint, count: int>>")
 SCORE_SCHEMA = ("doc_id long, score double, "
                 "evidence array<struct<doc_id: bigint, similarity: double, toxic: int>>")
 
 
+def word_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash and count of every distinct word of each text, sorted by text and hash."""
+    words, firsts = word_hashes(texts)
+    distinct, place = np.unique(words, return_inverse=True)
+    size = max(1, len(distinct))
+    text = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    keys, counts = np.unique(text * size + place, return_counts=True)
+    return keys // size, distinct[keys % size], counts
+
+
+def places(known: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where each word stands in the sorted hashes ``known``; -1 if it doesn't."""
+    if not len(known):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[at] == words, at, -1)
+
+
+def document_counts(docs: DataFrame) -> DataFrame:
+    """Every ``word`` (its hash) of all texts, with the number of ``documents`` it is in."""
+    def run(batches):
+        for batch in batches:
+            _, words, _ = word_counts([t or "" for t in batch["text"]])
+            words, documents = np.unique(words, return_counts=True)
+            yield pd.DataFrame({"word": words.view(np.int64), "documents": documents})
+
+    return (docs.select("text").mapInPandas(run, "word long, documents long")
+            .groupBy("word").agg(F.sum("documents").alias("documents")))
+
+
 def vectors(docs: DataFrame, terms: np.ndarray) -> DataFrame:
-    """Counts of ``terms`` (sorted word hashes) in every document's whole text."""
-    prepare_workers(docs.sparkSession)
-    present = np.zeros(1 << 20, bool)
-    present[terms & np.uint64(0xFFFFF)] = True
+    """Counts of ``terms`` (sorted word hashes) in every document's whole text.
+
+    ``rest`` is the sum of the squared TF-IDF weights of all its other words.
+    """
+    spark = docs.sparkSession
+    prepare_workers(spark)
+    total = docs.count()
+    used = stored(document_counts(docs), "words")
+    is_common = F.col("documents") * COMMON_IN >= total
+    table = used.where(is_common).toArrow()
+    words = table["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    idf = np.log((1 + total) / (1 + table["documents"].to_numpy())) + 1
+    common = spark.sparkContext.broadcast((words[order], idf[order]))
 
     def run(batches):
+        known, idf = common.value
         for batch in batches:
-            words, firsts = word_hashes([t or "" for t in batch["text"]])
-            at = np.flatnonzero(present[words & np.uint64(0xFFFFF)])
-            term = np.searchsorted(terms, words[at])
-            known = term < len(terms)
-            at, term = at[known], term[known]
-            hit = terms[term] == words[at]
-            text = np.searchsorted(firsts, at[hit], "right") - 1
-            keys, counts = np.unique(text * len(terms) + term[hit], return_counts=True)
-            cuts = np.searchsorted(keys, np.arange(len(batch) + 1) * len(terms))
-            spans = list(zip(cuts[:-1], cuts[1:]))
+            text, words, counts = word_counts([t or "" for t in batch["text"]])
+            term, at = places(terms, words), places(known, words)
+            weighed = (term < 0) & (at >= 0)
+            squares = ((1 + np.log(counts[weighed])) * idf[at[weighed]])**2
+            hit, rare = np.flatnonzero(term >= 0), np.flatnonzero((term < 0) & (at < 0))
+            ends = np.arange(1, len(batch))
+            hits = np.split(hit, np.searchsorted(text[hit], ends))
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"),
-                "terms": [(keys[a:b] % max(1, len(terms))).astype(np.int32) for a, b in spans],
-                "counts": [counts[a:b].astype(np.int32) for a, b in spans]})
-
-    return docs.select("doc_id", "text").mapInPandas(run, VECTOR_SCHEMA)
+                "terms": [term[i].astype(np.int32) for i in hits],
+                "counts": [counts[i].astype(np.int32) for i in hits],
+                "rest": np.bincount(text[weighed], squares, len(batch)),
+                "rare": [[{"word": w, "count": c} for w, c in
+                          zip(words[i].view(np.int64).tolist(), counts[i].tolist())]
+                         for i in np.split(rare, np.searchsorted(text[rare], ends))]})
+
+    found = stored(docs.select("doc_id", "text").mapInPandas(run, VECTOR_SCHEMA)
+                   .withColumn("row", F.monotonically_increasing_id()), "vectors")
+    if total <= COMMON_IN:  # every word is common
+        return found.drop("row", "rare")
+    weight = (1 + F.log("count")) * (F.log((1 + F.lit(total)) / (1 + F.col("documents"))) + 1)
+    more = (found.select("row", F.inline("rare")).join(used.where(~is_common), "word")
+            .groupBy("row").agg(F.sum(weight * weight).alias("more")))
+    return stored(found.drop("rare").join(more, "row", "left").select(
+        "doc_id", "terms", "counts", (F.col("rest") + F.coalesce("more", F.lit(0.0))).alias("rest")),
+        "vectors")
 
 
 def telling_terms(examples: DataFrame) -> np.ndarray:
@@ -106,9 +163,12 @@ class ExampleIndex:
     bounds: np.ndarray
 
     @classmethod
-    def build(cls, rows: list, idf: np.ndarray, rates: tuple[float, float]) -> ExampleIndex:
+    def build(cls, rows: list, idf: np.ndarray, rates: tuple[float, float],
+              rest: dict[int, float] | None = None) -> ExampleIndex:
         """``rows`` hold doc_id, label, terms and counts; ``rates`` say how many labelled
-        documents each example with label 0 and 1 stands for."""
+        documents each example with label 0 and 1 stands for; ``rest`` has, by doc_id, the
+        sum of the squared weights of an example's other words, if it has any."""
+        rest = rest or {}
         labels = np.array([r.label for r in rows], np.int64)
         votes = np.array(rates)[labels]
         filled = np.array([len(r.terms) > 0 for r in rows], bool)
@@ -124,7 +184,8 @@ class ExampleIndex:
         bounds = np.zeros((len(idf), blocks))
         example = np.repeat(np.arange(len(kept)), [len(r.terms) for r in kept])
         term = np.array([t for r in kept for t in r.terms], np.int64)
-        weight = np.concatenate([cls._weigh(np.array(r.terms), np.array(r.counts), idf)
+        weight = np.concatenate([cls._weigh(np.array(r.terms), np.array(r.counts), idf,
+                                            rest.get(r.doc_id, 0.0))
                                  for r in kept] or [np.zeros(0)])
         np.maximum.at(bounds, (term, example // BLOCK), weight)
         key = term * max(1, blocks) + example // BLOCK
@@ -135,14 +196,15 @@ class ExampleIndex:
                    base, empty, starts, example[order], weight[order], bounds)
 
     @staticmethod
-    def _weigh(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    def _weigh(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray,
+               rest: float = 0.0) -> np.ndarray:
         weight = (1 + np.log(counts)) * idf[terms]
-        return weight / np.sqrt((weight**2).sum())
+        return weight / np.sqrt((weight**2).sum() + rest)
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray,
-                k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+                k: int = NEIGHBOURS, rest: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest cosine above zero, and their cosines."""
-        query = self._weigh(terms, counts, self.idf)
+        query = self._weigh(terms, counts, self.idf, rest)
         bounds = query @ self.bounds[terms]
         blocks = self.bounds.shape[1]
         found, cosines = np.zeros(0, np.int64), np.zeros(0)
@@ -161,11 +223,12 @@ class ExampleIndex:
             found, cosines = found[best], cosines[best]
         return found, cosines
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
+    def score(self, terms: np.ndarray, counts: np.ndarray,
+              rest: float) -> tuple[float, list[dict]]:
         """Weighted vote of the nearest examples, and the examples."""
         if not len(terms):
             return self.empty, []
-        found, cosines = self.nearest(terms, counts)
+        found, cosines = self.nearest(terms, counts, rest=rest)
         votes = cosines * self.votes[found]
         toxic = (votes * self.labels[found]).sum()
         score = (toxic + PRIOR_VOTES * self.base) / (votes.sum() + PRIOR_VOTES)
@@ -195,7 +258,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     chosen = stored(chosen, "examples")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded above
     terms = telling_terms(texts)
-    found = stored(vectors(docs, terms), "vectors")
+    found = vectors(docs, terms)
     documents = found.count()
     used = np.zeros(len(terms))
     for r in found.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
@@ -205,11 +268,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .orderBy("doc_id").collect())
     picked = [sum(r.label == label for r in rows) for label in (0, 1)]
     rates = tuple(totals.get(label, 0) / max(1, picked[label]) for label in (0, 1))
-    index = spark.sparkContext.broadcast(ExampleIndex.build(rows, idf, rates))
+    index = spark.sparkContext.broadcast(
+        ExampleIndex.build(rows, idf, rates, {r.doc_id: r.rest for r in rows}))
 
     def run(batches):
         for batch in batches:
-            scored = [index.value.score(t, c) for t, c in zip(batch["terms"], batch["counts"])]
+            scored = [index.value.score(*row) for row in
+                      zip(batch["terms"], batch["counts"], batch["rest"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
                                 "score": [s for s, _ in scored], "evidence": [e for _, e in scored]})
 

@@ -4,6 +4,7 @@ from zlib import crc32
 
 import numpy as np
 
+from marketlens.llm import toxicity
 from marketlens.llm.toxicity import ExampleIndex, toxicity_scores, without_toxic
 
 # Made-up insults in made-up prose, so that nothing here addresses anyone.
@@ -53,6 +54,22 @@ def test_held_out_documents_are_told_apart(spark):
     assert all(e.toxic == (e.doc_id % 4 == 0) for r in unseen for e in r.evidence)
 
 
+def test_one_chance_term_in_a_long_text_is_not_toxic(spark, monkeypatch):
+    rows, labels = made_corpus()
+    rng = random.Random(5)
+    long = [f"w{int(rng.expovariate(0.002))}" for _ in range(3000)]
+    rows += [(9000, " ".join([*long, "snarp"])), (9001, "w3 w5 snarp vunk blorf")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(docs, labels).collect()}
+    assert scores[9000] < 0.5 <= scores[9001]
+    # The weights of rare words are the same whether they are in memory or joined.
+    monkeypatch.setattr(toxicity, "COMMON_IN", 20)
+    joined = {r.doc_id: r.score for r in toxicity_scores(docs, labels).collect()}
+    assert joined.keys() == scores.keys()
+    assert all(abs(joined[i] - scores[i]) < 1e-9 for i in scores)
+
+
 def test_odd_rows(spark):
     rows, labels = made_corpus()
     odd = [(None, "blorf snarp vunk", "a"), (9001, None, "a"), (9002, "", "a"), (9003, "...", "a"),

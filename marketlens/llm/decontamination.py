@@ -1,12 +1,11 @@
 """Benchmark passages in documents, found although some words were changed.
 
-A random walk (the CGK embedding) reads a text from some word on: at each step it
-writes the present word and, by a hashed bit of that word, stays or moves on. Two
-texts at a small edit distance give walks that agree in most steps, so edit distance
-becomes Hamming distance, and hashing a sample of the steps finds likely matches.
-Walks start at every word of a document and at every word of a benchmark item, with
-several samples, so one nearly unchanged stretch of an item is enough. Each candidate
-is then verified by the exact edit distance between the item and the text around it.
+An item of which at most k words were changed, lost or added, and which is cut into
+k + 1 pieces, has at least one piece that is unchanged. So every piece of every item is
+looked up at every word of the documents, by a hash of its words, and no leak within the
+limit is missed, whatever its length. Each candidate is then verified: first by how many
+of the item's words stand near it, then by the exact edit distance between the item and
+the text around it.
 """
 
 from __future__ import annotations
@@ -22,10 +21,6 @@ from marketlens.llm.tables import corpus_table, prepare_workers, unused
 from marketlens.llm.words import mixed, word_hashes
 
 SIMILARITY = 0.8
-#: Steps of a walk, and the steps that each hash samples.
-STEPS = 14
-SAMPLES = ((0, 2, 4, 6, 8, 10, 12, 13), (0, 1, 3, 5, 7, 9, 11, 13),
-           (1, 2, 5, 6, 9, 10, 12, 13), (0, 3, 4, 7, 8, 11, 12, 13))
 #: Shorter items can't be told from common phrases and are left out.
 LEAST_WORDS = 5
 #: Benchmark items held by a task at a time; larger benchmarks take several passes.
@@ -33,23 +28,6 @@ ITEMS_PER_PASS = 20_000
 LEAK_SCHEMA = "doc_id long, item_id long, word long, distance int, item_words int"
 
 
-def walk_hashes(words: np.ndarray, last: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the sampled steps of the walks from every word, and which are valid.
-
-    ``last`` holds, per word, the index behind its text; a walk past it is invalid.
-    """
-    bits = mixed(words + np.uint64(sample + 1))
-    at = np.arange(len(words))
-    total = np.zeros(len(words), np.uint64)
-    for step in range(STEPS):
-        seen = bits.take(at, mode="clip")
-        if step in SAMPLES[sample]:
-            total = total * np.uint64(0x9E3779B97F4A7C15) + seen
-        if step < STEPS - 1:
-            at += ((seen >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-    return mixed(total), at < last
-
-
 def run_hashes(words: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the ``size`` words from every word on, and which lie within one text."""
     padded = np.concatenate([words, np.zeros(size, np.uint64)])
@@ -59,6 +37,11 @@ def run_hashes(words: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarr
     return mixed(total), np.arange(len(words)) + size <= last
 
 
+def allowed_edits(size: int, similarity: float) -> int:
+    """How many words of an item of ``size`` words may differ."""
+    return int((1 - similarity) * size + 1e-9)
+
+
 def edit_distance_within(item: list[int], text: list[int]) -> int:
     """The least edit distance, in words, between ``item`` and any stretch of ``text``.
 
@@ -86,41 +69,38 @@ def edit_distance_within(item: list[int], text: list[int]) -> int:
 
 @dataclass
 class ItemIndex:
-    """Benchmark items with the hashes of all their walks."""
+    """Benchmark items with the hashes of their pieces, by the pieces' number of words."""
 
     ids: list[int | None]
     words: list[list[int]]
     tables: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
-    def build(cls, ids: list[int | None], texts: list[str]) -> ItemIndex:
+    def build(cls, ids: list[int | None], texts: list[str],
+              similarity: float = SIMILARITY) -> ItemIndex:
+        """An index that finds all leaks of at least ``similarity``."""
         words, firsts = word_hashes(texts)
-        sizes = np.diff(firsts)
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        offset = np.arange(len(words)) - firsts[owner]
-        last = firsts[1:][owner]
-        long_enough = sizes[owner] >= LEAST_WORDS
+        pieces: dict[int, list[tuple[int, int]]] = {}
+        for item, size in enumerate(np.diff(firsts).tolist()):
+            if size >= LEAST_WORDS:
+                n = min(size, allowed_edits(size, similarity) + 1)
+                cuts = [size * i // n for i in range(n + 1)]
+                for start, end in zip(cuts, cuts[1:]):
+                    pieces.setdefault(end - start, []).append((item, start))
         tables = []
-        # Walks of short items may end too soon; those items are also looked up whole.
-        short = sorted({int(n) for n in sizes if LEAST_WORDS <= n < STEPS})
-        for key in [*range(-len(SAMPLES), 0), *short]:
-            if key < 0:
-                codes, valid = walk_hashes(words, last, key + len(SAMPLES))
-            else:
-                codes, valid = run_hashes(words, last, key)
-                valid &= (offset == 0) & (sizes[owner] == key)
-            keep = np.flatnonzero(valid & long_enough)
-            keep = keep[np.argsort(codes[keep], kind="stable")]
+        for size, found in sorted(pieces.items()):
+            owner, offset = np.array(found).T
+            codes = run_hashes(words, np.full(len(words), len(words)), size)[0][firsts[owner] + offset]
+            order = np.argsort(codes, kind="stable")
             present = np.zeros(1 << 20, bool)
-            present[codes[keep] & np.uint64(0xFFFFF)] = True
-            tables.append((key, codes[keep], owner[keep], offset[keep], present))
+            present[codes & np.uint64(0xFFFFF)] = True
+            tables.append((size, codes[order], owner[order], offset[order], present))
         return cls(ids, [words[a:b].tolist() for a, b in zip(firsts[:-1], firsts[1:])], tables)
 
     def candidates(self, words: np.ndarray, last: np.ndarray):
-        """Word positions at which an item may begin, with the item."""
-        for key, codes, owner, offset, present in self.tables:
-            found, valid = (walk_hashes(words, last, key + len(SAMPLES)) if key < 0
-                            else run_hashes(words, last, key))
+        """Word positions at which a piece of an item stands, with the item and the piece's place."""
+        for size, codes, owner, offset, present in self.tables:
+            found, valid = run_hashes(words, last, size)
             at = np.flatnonzero(present[found & np.uint64(0xFFFFF)] & valid)
             low = np.searchsorted(codes, found[at], "left")
             count = np.searchsorted(codes, found[at], "right") - low
@@ -128,18 +108,42 @@ class ItemIndex:
             row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(at))
             yield at, owner[row], offset[row]
 
+    def likely(self, hits: np.ndarray, words: np.ndarray, similarity: float) -> np.ndarray:
+        """The ``hits`` (text, item, start) with enough of the item's words around the start."""
+        kept = [hits[:0]]
+        hits = hits[np.argsort(hits[:, 1], kind="stable")]
+        for part in np.split(hits, np.flatnonzero(np.diff(hits[:, 1])) + 1) if len(hits) else []:
+            item = self.words[part[0, 1]]
+            slack = allowed_edits(len(item), similarity)
+            own, times = np.unique(np.array(item, np.uint64), return_counts=True)
+            for at in range(0, len(part), 4096):
+                some = part[at:at + 4096]
+                span = some[:, 2:] + np.arange(-slack, len(item) + 2 * slack)
+                near = words.take(span, mode="clip")
+                place = np.minimum(np.searchsorted(own, near), len(own) - 1)
+                row, column = np.nonzero(own[place] == near)
+                seen = np.zeros((len(some), len(own)), bool)
+                seen[row, place[row, column]] = True
+                kept.append(some[seen @ times >= len(item) - slack])
+        return np.concatenate(kept)
+
     def leaks(self, texts: list[str], similarity: float) -> list[tuple[int, int, int, int]]:
-        """Text, item, first word and distance of the closest match of each item in each text."""
+        """Text, item, first word and distance of the closest match of each item in each text.
+
+        ``similarity`` must not be below the one that the index was built for.
+        """
         words, firsts = word_hashes(texts)
         text_of = np.repeat(np.arange(len(texts)), np.diff(firsts))
-        hits = [np.stack([text_of[at], item, at - offset], 1) for at, item, offset in
-                self.candidates(words, firsts[1:][text_of])]
+        hits = [np.zeros((0, 3), np.int64)] + [
+            np.stack([text_of[at], item, at - offset], 1) for at, item, offset in
+            self.candidates(words, firsts[1:][text_of])]
+        hits = self.likely(np.unique(np.concatenate(hits), axis=0), words, similarity)
         best: dict[tuple[int, int], tuple[int, int]] = {}
         done: dict[tuple[int, int], int] = {}
-        for text, item, start in np.unique(np.concatenate(hits), axis=0).tolist():
+        for text, item, start in np.unique(hits, axis=0).tolist():
             wanted = self.words[item]
             # The stretch compared around a start also covers starts a few words on.
-            slack = int((1 - similarity) * len(wanted) + 1e-9)
+            slack = allowed_edits(len(wanted), similarity)
             if start - done.get((text, item), -1 << 60) <= slack:
                 continue
             done[text, item] = start
@@ -174,7 +178,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
         if len(rows) > 2 * ITEMS_PER_PASS:
             raise ValueError("a pass over the benchmark holds more items than expected")
         index = spark.sparkContext.broadcast(
-            ItemIndex.build([r.item_id for r in rows], [r.text for r in rows]))
+            ItemIndex.build([r.item_id for r in rows], [r.text for r in rows], similarity))
 
         def run(batches, index=index):
             for batch in batches:

@@ -48,8 +48,18 @@ def recall(share):
 
 def test_recall():
     assert recall(0) == 1
-    assert recall(0.1) >= 0.97
-    assert recall(0.2) >= 0.75
+    assert recall(0.1) == 1
+    assert recall(0.2) == 1
+
+
+def test_recall_at_the_limit_for_every_length():
+    rng = random.Random(8)
+    for size in [*range(5, 31), 40, 59, 200]:
+        items = [[f"w{rng.randrange(400)}" for _ in range(size)] for _ in range(40)]
+        noise = [f"w{rng.randrange(400)}" for _ in range(50)]
+        texts = [" ".join(noise + edit(rng, i, size // 5) + noise) for i in items]
+        found = ItemIndex.build(list(range(40)), [" ".join(i) for i in items]).leaks(texts, 0.8)
+        assert {(i, i) for i in range(40)} <= {x[:2] for x in found}
 
 
 def test_odd_rows(spark):
@@ -63,11 +73,11 @@ def test_odd_rows(spark):
          (6, "x " * 50_000 + item.replace("six", "6"), 1), (7, "short items match word by word", 1)],
         "doc_id long, text string, leaked_id long")
     got = {(r.doc_id, r.item_id, r.word, r.distance) for r in benchmark_leaks(docs, benchmark).collect()}
-    assert {x[:2] for x in got} == {(1, 1), (5, None), (None, 1), (6, 1)}
-    assert {x[0]: x[3] for x in got} == {1: 0, 5: 0, None: 0, 6: 1}
-    assert all(abs(x[2] - {1: 1, 5: 1, None: 0, 6: 50_000}[x[0]]) <= 2 for x in got)
+    assert {x[:2] for x in got} == {(1, 1), (5, None), (None, 1), (6, 1), (7, None)}
+    assert {x[0]: x[3] for x in got} == {1: 0, 5: 0, None: 0, 6: 1, 7: 1}
+    assert all(abs(x[2] - {1: 1, 5: 1, None: 0, 6: 50_000, 7: 0}[x[0]]) <= 2 for x in got)
     clean = without_benchmark(docs, benchmark)
     assert clean.columns == docs.columns
-    assert {r.doc_id for r in clean.collect()} == {2, 3, 4, 7, None}
+    assert {r.doc_id for r in clean.collect()} == {2, 3, 4, None}
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0

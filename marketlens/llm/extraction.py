@@ -4,8 +4,9 @@ Markup is stripped so that each block of text is one line. Elements that never h
 article (menus, footers, forms, adverts, comments and the like) go with their content;
 page furniture and the borders of an article leave blank lines. Text lengths are then
 summed over a sliding window of lines: the text surges where the sum leaves zero and
-dives where it returns, and the part with the most text is the article. Outside an
-article element, lines that are mostly links count as blank.
+dives where it returns. Every part between a surge and a dive belongs to the main text,
+as an aside or a list of links may interrupt it anywhere. Outside an article element,
+lines that are mostly links count as blank, so a list of them ends a part.
 """
 
 from __future__ import annotations
@@ -117,20 +118,19 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(page: str) -> str:
-    """The article of an HTML page: its blocks, one a line; empty if there is none."""
+    """The main text of an HTML page: its blocks, one a line; empty if there is none."""
     lines = text_lines(page)
     if any(inside and line for line, _, inside in lines):
         lines = [(line, 0, True) if inside else ("", 0, False) for line, _, inside in lines]
     size = np.array([len(line) * (linked < LINK_SHARE * len(line)) for line, linked, _ in lines] or [0])
     sums = np.convolve(size, np.ones(WINDOW, int))[:len(size)]
     edges = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
-    surges, dives = edges[::2], edges[1::2]
-    if not len(surges):
-        return ""
-    total = np.concatenate([[0], np.cumsum(size)])
-    best = int(np.argmax(total[dives] - total[surges]))
-    return "\n".join(line for (line, _, _), n in
-                     zip(lines[surges[best]:dives[best]], size[surges[best]:dives[best]]) if n)
+    kept = []
+    for surge, dive in zip(edges[::2], edges[1::2]):
+        # A linked line or two between others are part of the text, but not those that end it.
+        last = surge + int(np.flatnonzero(size[surge:dive])[-1])
+        kept += [line for line, _, _ in lines[surge:last + 1] if line]
+    return "\n".join(kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ TEXT = "Title\nFirst & long enough paragraph.\nAb.\nLinked"
     ("<p>1 < 2 &lt;b&gt; &#233;&nbsp;&nbsp;&eacute; &unknown; <!-- gone --> x</p>",
      "1 < 2 <b> é é &unknown; x"),
     ("<article>" + "<p>word</p>" * 20_000, "\n".join(["word"] * 20_000)),
+    (f"<div>{ARTICLE.replace('<a href=x>Linked</a>', 'Last')}<aside>More</aside><p>Next part.</p><nav>Menu</nav>"
+     "<ul><li><a href=1>One</a><li><a href=2>Two</a><li><a href=3>Three</a></ul><p>End.</p></div>",
+     TEXT.replace("Linked", "Last") + "\nNext part.\nEnd."),
+    ("<p>Before.</p><p><a href=x>Linked</a></p><p>After.</p>", "Before.\nLinked\nAfter."),
     ("<article><header><h1>Heading</h1></header><p>Te<b>x</b>t</article>", "Heading\nText"),
 ])
 def test_pages(page, text):

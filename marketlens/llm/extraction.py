@@ -28,7 +28,7 @@ LINK_SHARE = 0.6
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|"""
                   r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Elements whose content is not markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 _FURNITURE = {"nav", "header", "footer", "aside"}
@@ -41,6 +41,14 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code
 # Elements without content, which therefore never end.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track",
          "wbr"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_HEADING = re.compile(r"\s*<(h[1-6])\b[^>]*>(.*?)</\1\s*>", re.IGNORECASE | re.DOTALL)
+# A paragraph without an end tag ends where one of these begins, or where one around it ends.
+_ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div",
+                   "dl", "fieldset", "figcaption", "figure", "footer", "form", "header", "hgroup", "hr",
+                   "main", "menu", "nav", "ol", "p", "pre", "search", "section", "table", "ul"} | _HEADINGS
+_AROUND_PARAGRAPH = _ENDS_PARAGRAPH - {"p"} | {"li", "dd", "td", "th", "body", "html"}
+_LISTS = {"ul", "ol", "menu"}
 # Parts of class, id and role names that mark what is not the article.
 _BOILERPLATE = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
                 "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "disqus",
@@ -49,9 +57,33 @@ _BOILERPLATE = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "br
                 "sidebar", "social", "sponsor", "sponsored", "subscribe"}
 
 
-def _is_boilerplate(attributes: str) -> bool:
-    return any(not _BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", "".join(m.groups("")).lower()))
-               for m in _NAMES.finditer(attributes))
+def _is_boilerplate(name: str, attributes: str, in_article: bool, following: str = "") -> bool:
+    """Whether the names of an element mark it as no part of the article.
+
+    Inside an article only whole names count, as parts of them may be words of its subject.
+    An id made from a heading, the element's own or that of the section it begins, never
+    counts there. ``following`` is the page behind the tag.
+    """
+    for kind, *values in _NAMES.findall(attributes):
+        value = "".join(values).lower()
+        if not in_article:
+            found = not _BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", value))
+        else:
+            found = not _BOILERPLATE.isdisjoint(value.split())
+            if found and kind.lower() == "id":
+                heading = _HEADING.match(following)
+                found = name not in _HEADINGS and not (
+                    heading and _TAG.sub("", heading[2]).strip().lower() == value)
+        if found:
+            return True
+    return False
+
+
+def _ends_unclosed(skipped: str, name: str, closing: str, lists: int) -> bool:
+    """Whether a tag ends the open p or li ``skipped``, in which ``lists`` lists are open."""
+    if skipped == "p":
+        return name in (_AROUND_PARAGRAPH if closing else _ENDS_PARAGRAPH)
+    return skipped == "li" and not lists and (name in _LISTS if closing else name == "li")
 
 
 def text_lines(page: str) -> list[tuple[str, int, bool]]:
@@ -61,6 +93,7 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
     linked = articles = at = 0
     in_link = False
     skipped, depth = "", 0  # the removed element that is open, and how often it is nested
+    lists = 0  # lists open in it
 
     def end_line(border: bool = False) -> None:
         nonlocal linked
@@ -89,9 +122,12 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if skipped and not (name in _ARTICLE and not closing and not articles):
+        if skipped and not (name in _ARTICLE and not closing and not articles
+                            or _ends_unclosed(skipped, name, closing, lists)):
             # An article that begins ends whatever was left open before it.
-            if name == skipped:
+            if name in _LISTS:
+                lists += -1 if closing else 1
+            if name == skipped and not (name == "li" and lists):
                 depth += -1 if closing else not attributes.endswith("/")
                 skipped = skipped if depth else ""
             continue
@@ -106,12 +142,12 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
                 articles = max(0, articles - 1)
             else:
                 end_line(border=articles == 0)
-                articles += not _is_boilerplate(attributes)
+                articles += not _is_boilerplate(name, attributes, articles > 0)
         elif not closing and name not in _VOID and name != "body" and name != "html" and (
                 name in _REMOVED and not (name == "header" and articles)
-                or _is_boilerplate(attributes)):
+                or _is_boilerplate(name, attributes, articles > 0, page[at:at + 1000])):
             end_line(border=name in _FURNITURE and not articles)
-            skipped, depth = name, 1
+            skipped, depth, lists = name, 1, 0
         elif name not in _INLINE:
             end_line()
             in_link = False

@@ -26,6 +26,11 @@ TEXT = "Title\nFirst & long enough paragraph.\nAb.\nLinked"
      "<ul><li><a href=1>One</a><li><a href=2>Two</a><li><a href=3>Three</a></ul><p>End.</p></div>",
      TEXT.replace("Linked", "Last") + "\nNext part.\nEnd."),
     ("<p>Before.</p><p><a href=x>Linked</a></p><p>After.</p>", "Before.\nLinked\nAfter."),
+    ("<article><h2 id='related-work'>Related work</h2><p>a</p><section id=social-impact><p>b</p></section>"
+     "<section id=search><h2>Search</h2><p>c</p></section><h2 id=share>Share</h2><div class='share'>Post</div>"
+     "<p class=search-trees>d</p></article>", "Related work\na\nb\nSearch\nc\nShare\nd"),
+    ("<article><p class=notice>Note<p>Text<div><p class=ad>Buy</div>More<ul><li class=ad>Buy<ul><li>now</ul>"
+     "today<li>One<li class=ad>Buy</ul><p>End</article>", "Text\nMore\nOne\nEnd"),
     ("<article><header><h1>Heading</h1></header><p>Te<b>x</b>t</article>", "Heading\nText"),
 ])
 def test_pages(page, text):

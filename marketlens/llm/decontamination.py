@@ -23,7 +23,7 @@ from marketlens.llm.words import mixed, word_hashes
 SIMILARITY = 0.8
 #: Shorter items can't be told from common phrases and are left out.
 LEAST_WORDS = 5
-#: Benchmark items held by a task at a time; larger benchmarks take several passes.
+#: Distinct item texts held by a task at a time; larger benchmarks take several passes.
 ITEMS_PER_PASS = 20_000
 LEAK_SCHEMA = "doc_id long, item_id long, word long, distance int, item_words int"
 
@@ -71,12 +71,12 @@ def edit_distance_within(item: list[int], text: list[int]) -> int:
 class ItemIndex:
     """Benchmark items with the hashes of their pieces, by the pieces' number of words."""
 
-    ids: list[int | None]
+    ids: list
     words: list[list[int]]
     tables: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
-    def build(cls, ids: list[int | None], texts: list[str],
+    def build(cls, ids: list, texts: list[str],
               similarity: float = SIMILARITY) -> ItemIndex:
         """An index that finds all leaks of at least ``similarity``."""
         words, firsts = word_hashes(texts)
@@ -169,24 +169,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    items = benchmark.select("item_id", "text").where("text is not null").distinct()
+    # Items with the same text are searched for once.
+    items = (benchmark.select("item_id", "text").where("text is not null").distinct()
+             .groupBy("text").agg(F.collect_list(F.struct("item_id")).alias("ids")))
     passes = 1 + items.count() // ITEMS_PER_PASS
     found = None
     for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i)
-        rows = part.limit(2 * ITEMS_PER_PASS + 1).collect()
-        if len(rows) > 2 * ITEMS_PER_PASS:
-            raise ValueError("a pass over the benchmark holds more items than expected")
-        index = spark.sparkContext.broadcast(
-            ItemIndex.build([r.item_id for r in rows], [r.text for r in rows], similarity))
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i).collect()
+        index = spark.sparkContext.broadcast(ItemIndex.build(
+            [[x.item_id for x in r.ids] for r in rows], [r.text for r in rows], similarity))
 
         def run(batches, index=index):
             for batch in batches:
                 ids = batch["doc_id"].astype("Int64")
                 items = index.value
-                rows = [(ids.iloc[text], items.ids[item], word, distance, len(items.words[item]))
+                rows = [(ids.iloc[text], item_id, word, distance, len(items.words[item]))
                         for text, item, word, distance in
-                        items.leaks([t or "" for t in batch["text"]], similarity)]
+                        items.leaks([t or "" for t in batch["text"]], similarity)
+                        for item_id in items.ids[item]]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "word", "distance",
                                                   "item_words"]).astype(
                     {"doc_id": "Int64", "item_id": "Int64"})

@@ -81,3 +81,11 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in clean.collect()} == {2, 3, 4, None}
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_many_items_with_one_text(spark):
+    text = "these seven words are in every item"
+    benchmark = spark.range(45_000).selectExpr("id as item_id", f"'{text}' as text")
+    docs = spark.createDataFrame([(1, f"so {text} too"), (2, "nothing")], "doc_id long, text string")
+    leaks = benchmark_leaks(docs, benchmark)
+    assert leaks.select("item_id").distinct().count() == leaks.where("doc_id = 1").count() == 45_000

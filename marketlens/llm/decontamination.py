@@ -21,7 +21,8 @@ from marketlens.llm.tables import corpus_table, prepare_workers, unused
 from marketlens.llm.words import mixed, word_hashes
 
 SIMILARITY = 0.8
-#: Shorter items can't be told from common phrases and are left out.
+#: Shorter items can't be told from common phrases: they are only found word for word, and
+#: don't make a document leave the corpus unless asked for.
 LEAST_WORDS = 5
 #: Distinct item texts held by a task at a time; larger benchmarks take several passes.
 ITEMS_PER_PASS = 20_000
@@ -39,7 +40,7 @@ def run_hashes(words: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarr
 
 def allowed_edits(size: int, similarity: float) -> int:
     """How many words of an item of ``size`` words may differ."""
-    return int((1 - similarity) * size + 1e-9)
+    return int((1 - similarity) * size + 1e-9) if size >= LEAST_WORDS else 0
 
 
 def edit_distance_within(item: list[int], text: list[int]) -> int:
@@ -82,11 +83,10 @@ class ItemIndex:
         words, firsts = word_hashes(texts)
         pieces: dict[int, list[tuple[int, int]]] = {}
         for item, size in enumerate(np.diff(firsts).tolist()):
-            if size >= LEAST_WORDS:
-                n = min(size, allowed_edits(size, similarity) + 1)
-                cuts = [size * i // n for i in range(n + 1)]
-                for start, end in zip(cuts, cuts[1:]):
-                    pieces.setdefault(end - start, []).append((item, start))
+            n = min(size, allowed_edits(size, similarity) + 1)
+            cuts = [size * i // n for i in range(n + 1)] if size else []
+            for start, end in zip(cuts, cuts[1:]):
+                pieces.setdefault(end - start, []).append((item, start))
         tables = []
         for size, found in sorted(pieces.items()):
             owner, offset = np.array(found).T
@@ -144,7 +144,8 @@ class ItemIndex:
             wanted = self.words[item]
             # The stretch compared around a start also covers starts a few words on.
             slack = allowed_edits(len(wanted), similarity)
-            if start - done.get((text, item), -1 << 60) <= slack:
+            if (start - done.get((text, item), -1 << 60) <= slack
+                    or best.get((text, item), (1, 0))[0] == 0):
                 continue
             done[text, item] = start
             low, high = int(firsts[text]), int(firsts[text + 1])
@@ -165,7 +166,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
     text is within an edit distance of ``1 - similarity`` of the item's words; case and
     punctuation don't count. Returns per document and item the closest match: its first
     word (roughly, where words were inserted or lost) and its distance in words. Null and
-    empty texts match nothing, and neither do items of fewer than five words.
+    empty texts match nothing. Items of fewer than five words, as ``item_words`` tells, are
+    only found word for word; callers decide whether they count.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -196,11 +198,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
     return found
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame,
-                      similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item."""
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
+                      least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item of at least ``least_words`` words."""
     leaked = unused(docs, "leaked_id")
-    ids = benchmark_leaks(docs, benchmark, similarity).select(F.col("doc_id").alias(leaked))
+    ids = (benchmark_leaks(docs, benchmark, similarity).where(F.col("item_words") >= least_words)
+           .select(F.col("doc_id").alias(leaked)))
     return docs.join(ids.distinct(), docs["doc_id"] == F.col(leaked), "left_anti")
 
 

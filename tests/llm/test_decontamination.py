@@ -73,12 +73,13 @@ def test_odd_rows(spark):
          (6, "x " * 50_000 + item.replace("six", "6"), 1), (7, "short items match word by word", 1)],
         "doc_id long, text string, leaked_id long")
     got = {(r.doc_id, r.item_id, r.word, r.distance) for r in benchmark_leaks(docs, benchmark).collect()}
-    assert {x[:2] for x in got} == {(1, 1), (5, None), (None, 1), (6, 1), (7, None)}
-    assert {x[0]: x[3] for x in got} == {1: 0, 5: 0, None: 0, 6: 1, 7: 1}
-    assert all(abs(x[2] - {1: 1, 5: 1, None: 0, 6: 50_000, 7: 0}[x[0]]) <= 2 for x in got)
+    assert {x[:2] for x in got} == {(1, 1), (5, None), (None, 1), (6, 1), (7, None), (4, 4)}
+    assert {x[0]: x[3] for x in got} == {1: 0, 5: 0, None: 0, 6: 1, 7: 1, 4: 0}
+    assert all(abs(x[2] - {1: 1, 5: 1, None: 0, 6: 50_000, 7: 0, 4: 0}[x[0]]) <= 2 for x in got)
     clean = without_benchmark(docs, benchmark)
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == {2, 3, 4, None}
+    assert {r.doc_id for r in without_benchmark(docs, benchmark, least_words=1).collect()} == {2, 3, None}
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 

@@ -15,7 +15,6 @@ the pieces of each length is a distributed job over narrow rows.
 
 from __future__ import annotations
 
-import os
 from functools import lru_cache
 
 import numpy as np
@@ -23,54 +22,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.encoding import WordEncoder, read_tokenizer
 from marketlens.llm.tables import corpus_table, prepare_workers, stored, unused
 
 WINDOW = 4096
 END_OF_TEXT = 2
 #: Lengths, the most frequent first, whose pairs are completed by a third length.
 TRIPLE_LENGTHS = 160
-#: Word encodings a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-class WordEncoder:
-    """Token ids of texts, for tokenizers that use white space only as a separator.
-
-    Such a tokenizer gives a text the ids of its words in a row, so each distinct
-    word is encoded once and remembered.
-    """
-
-    def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
-        # Joined words cost less than single ones; each token's offset tells its word.
-        for i in range(0, len(words), 500):
-            part = words[i:i + 500]
-            coded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4")
-            ends = np.cumsum([len(w) + 1 for w in part])
-            starts = np.array([o[0] for o in coded.offsets], np.int64)
-            cuts = np.searchsorted(starts, ends)
-            since = 0
-            for word, cut in zip(part, cuts.tolist()):
-                self.known[word] = ids[since:cut].tobytes()
-                since = cut
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Per text its ids as little-endian unsigned 32-bit numbers."""
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-                 for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        self._learn(list(set().union(*split) - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
@@ -238,12 +199,6 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
             .select(*kept, f"{place}.sequence_id", f"{place}.offset"))
 
 
-def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
-    """A tokenizer's definition; ``folder`` defaults to the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
-        return f.read()
-
-
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4096 tokens: one row per piece, with a
     checksum of its token ids in place of the ids."""

@@ -55,7 +55,11 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     The second array has one more entry than there are texts: the number of words.
     """
-    coded = [t.lower().encode("utf-8", "replace") for t in texts]
+    return coded_word_hashes([t.lower().encode("utf-8", "replace") for t in texts])
+
+
+def coded_word_hashes(coded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_hashes``, for texts in UTF-8 whose letters already have the wanted case."""
     begins = np.concatenate([[0], np.cumsum([len(c) + 1 for c in coded])]).astype(np.int64)
     data = np.frombuffer(b" ".join(coded) + b" ", np.uint8)
     hashes, starts, at = [], [], 0

@@ -12,6 +12,7 @@ import numpy as np
 REMEMBERED_WORDS = 1_000_000
 #: Words handed to the tokenizer as one text.
 WORDS_AT_ONCE = 500
+END_MARKS = ".,;:!?"
 
 
 def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -26,6 +27,9 @@ class _Encoder:
     A subclass says how to cut texts into words whose ids, put in a row, are the text's.
     """
 
+    #: Stands in front of a word that follows another character directly.
+    _inside = ""
+
     def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED_WORDS) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
         from tokenizers import Tokenizer
@@ -47,8 +51,17 @@ class _Encoder:
             self.known = {w: self.known[w] for w in kept if w in self.known}
             self.again = set()
             new = words.difference(self.known)
-        new = list(new)
-        self.known.update(zip(new, self._coded(new), strict=True))
+        # Marks that end a word after a letter have ids of their own, so the word is looked
+        # up without them. (A letter outside Latin-1 may change into one with an accent apart.)
+        ended = {}
+        for word in new:
+            stem = word.rstrip(END_MARKS)
+            if len(stem) < len(word) and stem and stem[-1].isalpha() and stem[-1] <= "\xff":
+                ended[word] = stem, self._inside + word[len(stem):]
+        fresh = list((new - ended.keys()).union(*ended.values()).difference(self.known))
+        self.known.update(zip(fresh, self._coded(fresh), strict=True))
+        for word, (stem, marks) in ended.items():
+            self.known[word] = self.known[stem] + self.known[marks]
 
     def _joined(self, split: list[list[str]]) -> list[bytes]:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -87,6 +100,7 @@ class SpacedEncoder(_Encoder):
     a blank in front.
     """
 
+    _inside = " "
     _MARK = "\v"  # a token of its own between words that hold no white space
     _BEFORE_SPACE = re.compile(r"(?<!\s)(?=[ \t\n\r\v\f])")
 
@@ -123,7 +137,7 @@ class SpacedEncoder(_Encoder):
         odd = {w for w in set().union(*split).difference(self.known) if not self._plain(w)}
         if odd:
             split = [words if odd.isdisjoint(words)
-                     else [" \n", *(" " + w for w in self._BEFORE_SPACE.split(t))]
+                     else [" \n", *(self._inside + w for w in self._BEFORE_SPACE.split(t))]
                      for t, words in zip(texts, split)]
         self._learn(split)
         first = self.line_end.nbytes  # each text was given a line end to begin with

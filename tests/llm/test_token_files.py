@@ -23,7 +23,7 @@ def test_remembered_words_give_the_tokenizer_s_ids(kind, name):
     encoder = kind(read_tokenizer(name=name), remembered=40)
     rng = np.random.default_rng(3)
     parts = [" ", "\n", "\t", "\r\n", " ", " ", "\x1c", "\0", "a", "b1", "'s", ".", "é", "😀",
-             "Word", "<|endoftext|>"]
+             "Word", "word", ",", "İ", "क़", "<|endoftext|>"]
     texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(4000)]
     for i in range(0, len(texts), 20):
         for text, ids in zip(texts[i:i + 20], encoder.encode(texts[i:i + 20])):

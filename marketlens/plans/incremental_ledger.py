@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import global_row_number
-from marketlens.operators.revenue import MONEY, PAYING
+from marketlens.operators.revenue import MONEY, PAYING, user_ledger
 from marketlens.session import job_dir
 from marketlens.sources import fs
 from marketlens.sources.sinks import replace_partitions
@@ -180,4 +180,6 @@ def revenue_ledger_upsert(spark: SparkSession, root: str, store: str | None = No
         apply_month(spark, payments, users, month, store, previous, counts.get(month, 0))
         processed += 1
         previous = month
-    return (spark.read.parquet(os.path.join(store, "ledger")).select(*LEDGER_COLUMNS))
+    if previous is None:  # no batch has arrived or been taken in
+        return user_ledger(payments.limit(0), users, dt.date.max).select(*LEDGER_COLUMNS)
+    return spark.read.parquet(os.path.join(store, "ledger")).select(*LEDGER_COLUMNS)

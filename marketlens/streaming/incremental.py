@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources import fs
 from marketlens.sources.sinks import replace_partitions
 
 
@@ -52,4 +53,6 @@ def run_incremental(spark: SparkSession, stream: DataFrame, store: str, part: st
              .option("checkpointLocation", os.path.join(store, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not fs.exists(spark, result_path):  # no row has arrived yet
+        return result(partial(spark.createDataFrame([], stream.schema)))
     return spark.read.parquet(result_path)

@@ -4,7 +4,7 @@ Markup is stripped so that each block of text is one line. Elements that never h
 article (menus, footers, forms, adverts, comments and the like) go with their content;
 page furniture and the borders of an article leave blank lines. Text lengths are then
 summed over a sliding window of lines: the text surges where the sum leaves zero and
-dives where it returns. Every part between a surge and a dive belongs to the main text,
+dives where it returns. Names that would rule out a whole page are not believed. Every part between a surge and a dive belongs to the main text,
 as an aside or a list of links may interrupt it anywhere. Outside an article element,
 lines that are mostly links count as blank, so a list of them ends a part.
 """
@@ -55,26 +55,42 @@ _BOILERPLATE = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "br
                 "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                 "notices", "popup", "promo", "related", "replies", "search", "share", "sharing",
                 "sidebar", "social", "sponsor", "sponsored", "subscribe"}
-
-
-def _is_boilerplate(name: str, attributes: str, in_article: bool, following: str = "") -> bool:
-    """Whether the names of an element mark it as no part of the article.
-
-    Inside an article only whole names count, as parts of them may be words of its subject.
-    An id made from a heading, the element's own or that of the section it begins, never
-    counts there. ``following`` is the page behind the tag.
+# Words that only say what kind of part a name like "comment-list" stands for.
+_KINDS = {"area", "bar", "block", "body", "box", "button", "buttons", "container", "content", "entry", "form",
+          "group", "holder", "icons", "inner", "item", "items", "link", "links", "list", "module", "panel",
+          "post", "posts", "section", "thread", "tools", "user", "widget", "wrap", "wrapper"}
+# Names like "has-sidebar" tell what a page holds, not what the element is.
+_LAYOUT = {"has", "no", "with", "without", "hide", "show"}
+# Parts that hold articles of their own: readers' comments and teasers.
+_OTHER_ARTICLES = {"comment", "comments", "disqus", "related", "replies", "sidebar", "sponsored"}
+
+
+def _boilerplate(name: str, attributes: str, in_article: bool, following: str = "") -> set[str]:
+    """Words in the names of an element that mark it as no part of the article.
+
+    Inside an article a name counts only if it says nothing else, as its other words may
+    belong to the article's subject. An id made from a heading, the element's own or that of
+    the section it begins, never counts there. ``following`` is the page behind the tag.
     """
+    found: set[str] = set()
     for kind, *values in _NAMES.findall(attributes):
         value = "".join(values).lower()
-        if not in_article:
-            found = not _BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", value))
-        else:
-            found = not _BOILERPLATE.isdisjoint(value.split())
-            if found and kind.lower() == "id":
-                heading = _HEADING.match(following)
-                found = name not in _HEADINGS and not (
-                    heading and _TAG.sub("", heading[2]).strip().lower() == value)
-        if found:
+        for words in (set(re.findall("[a-z]+", part)) for part in value.split()):
+            if words.isdisjoint(_LAYOUT) and (not in_article or words <= _BOILERPLATE | _KINDS):
+                marks = words & _BOILERPLATE
+                if marks and in_article and kind.lower() == "id":
+                    heading = _HEADING.match(following)
+                    if name in _HEADINGS or heading and _TAG.sub("", heading[2]).strip().lower() == value:
+                        continue
+                found |= marks
+    return found
+
+
+def _closes(page: str, at: int, name: str, depth: int) -> bool:
+    """Whether ``depth`` open elements called ``name`` all end behind ``at``."""
+    for tag in re.finditer(rf"<(/?){re.escape(name)}\b", page[at:], re.IGNORECASE):
+        depth += -1 if tag[1] else 1
+        if not depth:
             return True
     return False
 
@@ -86,14 +102,18 @@ def _ends_unclosed(skipped: str, name: str, closing: str, lists: int) -> bool:
     return skipped == "li" and not lists and (name in _LISTS if closing else name == "li")
 
 
-def text_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Lines of text with the length of their link text, and whether in an article element."""
+def text_lines(page: str, trust_names: bool = True) -> list[tuple[str, int, bool]]:
+    """Lines of text with the length of their link text, and whether in an article element.
+
+    Without ``trust_names`` the names of elements say nothing, and forms are part of the text.
+    """
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     linked = articles = at = 0
     in_link = False
     skipped, depth = "", 0  # the removed element that is open, and how often it is nested
     lists = 0  # lists open in it
+    sealed: bool | None = False  # whether articles in it go as well; None if not yet known
 
     def end_line(border: bool = False) -> None:
         nonlocal linked
@@ -122,9 +142,13 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if skipped and not (name in _ARTICLE and not closing and not articles
+        begins = name in _ARTICLE and not closing and not articles
+        if skipped and begins and sealed is None:
+            sealed = _closes(page, at, skipped, depth)
+        if skipped and not (begins and not sealed
                             or _ends_unclosed(skipped, name, closing, lists)):
-            # An article that begins ends whatever was left open before it.
+            # An article that begins ends whatever was left open before it, unless that
+            # holds comments or teasers and ends later.
             if name in _LISTS:
                 lists += -1 if closing else 1
             if name == skipped and not (name == "li" and lists):
@@ -142,12 +166,15 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
                 articles = max(0, articles - 1)
             else:
                 end_line(border=articles == 0)
-                articles += not _is_boilerplate(name, attributes, articles > 0)
-        elif not closing and name not in _VOID and name != "body" and name != "html" and (
-                name in _REMOVED and not (name == "header" and articles)
-                or _is_boilerplate(name, attributes, articles > 0, page[at:at + 1000])):
+                articles += not (trust_names and _boilerplate(name, attributes, articles > 0))
+            continue
+        marks = _boilerplate(name, attributes, articles > 0, page[at:at + 1000]) if (
+            trust_names and not closing and name not in _VOID and name not in ("body", "html")) else set()
+        if marks or not closing and name in _REMOVED and not (
+                name == "header" and articles or name == "form" and not trust_names):
             end_line(border=name in _FURNITURE and not articles)
             skipped, depth, lists = name, 1, 0
+            sealed = None if name in ("aside", "nav", "footer") or marks & _OTHER_ARTICLES else False
         elif name not in _INLINE:
             end_line()
             in_link = False
@@ -156,6 +183,9 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str) -> str:
     """The main text of an HTML page: its blocks, one a line; empty if there is none."""
     lines = text_lines(page)
+    if not any(line for line, _, _ in lines):
+        # Everything lay in a part that its name or a form around the page had ruled out.
+        lines = text_lines(page, trust_names=False)
     if any(inside and line for line, _, inside in lines):
         lines = [(line, 0, True) if inside else ("", 0, False) for line, _, inside in lines]
     size = np.array([len(line) * (linked < LINK_SHARE * len(line)) for line, linked, _ in lines] or [0])

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import corpus_table, prepare_workers, stored
 
 VECTORS_PER_GROUP, QUERIES_PER_GROUP, QUERIES_AT_ONCE = 8192, 2048, 128
-#: Share of each list read before the bounds are first compared. In many dimensions, a
-#: vector is only ruled out once most of its components are known.
-FIRST_READ = (7, 8)
+#: Shares of each list after which the bounds are compared. In few dimensions or among
+#: vectors of unequal length the first entries decide; in many alike ones, only the last do.
+READ = (1 / 64, 1 / 8, 1 / 2, 7 / 8)
+LONG = np.iinfo(np.int64)
 #: Reading stops when no more vectors than so many for each one wanted can qualify.
 OPEN_PER_RESULT = 16
 
@@ -30,11 +31,11 @@ OPEN_PER_RESULT = 16
 def integer_vector(embedding: Column, scale: int = 256) -> Column:
     """Components times ``scale``, rounded down; null if one is missing or not finite.
 
-    So is a vector with a component whose integer does not fit in 32 bits.
+    A component beyond the range of a long becomes the nearest long.
     """
-    parts = F.transform(embedding, lambda x: F.floor(x.cast("double") * scale).try_cast("int"))
+    parts = F.transform(embedding, lambda x: F.floor(x.cast("double") * scale))
     finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x)
-                      & (F.abs(x.cast("double")) < float(2**31 // scale)))
+                      & (F.abs(x.cast("double")) < float("inf")))
     return F.when(finite, parts)
 
 
@@ -42,10 +43,11 @@ class SortedLists:
     """The vectors of a group with a sorted list for each dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self.ids, self.vectors = ids, vectors.astype(float)
+        self.ids, self.exact, self.vectors = ids, vectors.astype(np.int64), vectors.astype(float)
         order = np.argsort(self.vectors, axis=0, kind="stable")
         self.sorted = np.take_along_axis(self.vectors, order, 0)
         self.place = np.argsort(order, axis=0, kind="stable")
+        self.entries_read = 0  # by all queries so far
 
     def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Least and greatest scores of all vectors after ``depth`` entries of each list.
@@ -60,14 +62,26 @@ class SortedLists:
                + down @ np.where(low_read, self.vectors, last).T)
         high = (up @ np.where(high_read, self.vectors, self.sorted[n - depth]).T
                 + down @ np.where(low_read, self.vectors, self.sorted[depth - 1]).T)
-        return low, high
+        # The sums are rounded, so they may be off by a little.
+        largest = np.maximum(np.abs(first), np.abs(last))
+        error = (np.abs(queries) @ largest * (len(largest) + 4) * 2.0**-52)[:, None]
+        return low - error, high + error
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products; one beyond the range of a long becomes the nearest long."""
+        vectors = self.exact[rows]
+        if np.abs(query.astype(float)) @ np.abs(vectors.astype(float)).max(0, initial=0) < 2.0**62:
+            return vectors @ query
+        exact = vectors.astype(object) @ query.astype(object)
+        return np.array([min(max(x, LONG.min), LONG.max) for x in exact], np.int64)
 
     def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple]:
         """Per query its id, and ids and scores of the ``k`` best vectors besides its own row."""
         found, n = [], len(self.ids)
-        depth = -(-n * FIRST_READ[0] // FIRST_READ[1])
         waiting = np.arange(len(query_ids))
-        while len(waiting):
+        for depth in sorted({max(1, int(n * share)) for share in READ} | {n}):
+            if not len(waiting):
+                break
             low, high = self.bounds(queries[waiting].astype(float), depth)
             unready = []
             for i, least, most in zip(waiting, low, high):
@@ -78,10 +92,11 @@ class SortedLists:
                 if depth < n and len(left) > OPEN_PER_RESULT * k:
                     unready.append(i)
                     continue
-                scores = (self.vectors[left] @ queries[i]).astype(np.int64)
-                top = np.lexsort((self.ids[left], -scores))[:k]
+                self.entries_read += depth * self.vectors.shape[1]
+                scores = self.scores(left, queries[i])
+                top = np.lexsort((self.ids[left], ~scores))[:k]
                 found.append((query_ids[i], self.ids[left][top], scores[top]))
-            waiting, depth = np.array(unready, int), n
+            waiting = np.array(unready, int)
         return found
 
 

@@ -31,6 +31,18 @@ TEXT = "Title\nFirst & long enough paragraph.\nAb.\nLinked"
      "<p class=search-trees>d</p></article>", "Related work\na\nb\nSearch\nc\nShare\nd"),
     ("<article><p class=notice>Note<p>Text<div><p class=ad>Buy</div>More<ul><li class=ad>Buy<ul><li>now</ul>"
      "today<li>One<li class=ad>Buy</ul><p>End</article>", "Text\nMore\nOne\nEnd"),
+    *((f"<div class='{name}'><p>Text.</p><div class=sidebar>More</div><p>End.</p></div>", "Text.\nEnd.")
+      for name in ("page has-sidebar", "no-sidebar")),
+    ("<body><form action=/><nav>Menu</nav><h1>Title</h1><p>Text.</p></form>", "Title\nText."),
+    ("<div class=search-page><p>Text.</p></div>", "Text."),
+    *((f"<article><p>Text</p><div class={name}><p>Other</div><p>End</article>", "Text\nEnd") for name in (
+        "comment-list", "user-comments", "related-posts", "share-buttons")),
+    ("<main><p>Text</p><div class=cookie-notice>We use cookies</div></main>", "Text"),
+    ("<article><p>Text</article><section class=comments><article><p>Nice!</article><article>Me too</article>"
+     "</section>", "Text"),
+    ("<article><p>Text</article><aside><article><h3>Teaser</h3></article><article>Another</article></aside>",
+     "Text"),
+    ("<form><nav>Menu</nav><article><p>Text</article></form>", "Text"),
     ("<article><header><h1>Heading</h1></header><p>Te<b>x</b>t</article>", "Heading\nText"),
 ])
 def test_pages(page, text):

@@ -47,10 +47,25 @@ def test_lists_with_ties_zeros_and_small_groups():
 def test_odd_rows(spark, tmp_path):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.5]), (1, None), (2, [nan, 1.0]), (3, [inf, 1.0]), (4, [None, 1.0]), (50, [1.0, 0.5]),
-            (5, [-1.0, 0.25]), (None, [1.0, 1.0]), (6, [1e30, 0.0])]
+            (5, [-1.0, 0.25]), (None, [1.0, 1.0]), (6, [9e6, 0.0]), (7, [2.0**30, -2.0**20]), (100, [2.0**16, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     table.write.parquet(str(tmp_path / "embeddings.parquet"))
     got = {tuple(r) for r in neighbour_report(spark, str(tmp_path)).collect()}
-    assert got == plain_search([r for r in rows if r[0] not in (None, 6)])
+    assert got == plain_search([r for r in rows if r[0] is not None])
     empty = table.limit(0).withColumnRenamed("embedding", "vector")
     assert nearest_vectors(empty, empty, 5).count() == 0
+
+
+def test_scores_beyond_a_long_become_the_nearest_one():
+    lists = SortedLists(np.array([1, 2, 3]), np.array([[2**62, 0], [-2**62, 5], [1, 1]]))
+    (_, ids, scores), = lists.best(np.array([9]), np.array([[4, 1]]), 3)
+    assert ids.tolist() == [1, 3, 2] and scores.tolist() == [2**63 - 1, 5, -2**63]
+
+
+def test_reading_stops_early_where_the_data_allow_it():
+    rng = np.random.default_rng(0)
+    vectors = rng.integers(-50, 50, (6400, 4))
+    vectors[:5] *= 100
+    lists = SortedLists(np.arange(6400), vectors)
+    lists.best(np.array([-1]), np.array([[3, -2, 4, 1]]), 3)
+    assert lists.entries_read <= vectors.size / 8

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.events import event_param, session_key
+from marketlens.functions.events import event_date, event_param, event_ts, session_key
 from marketlens.operators.markov import path_transitions, removal_effects
 from marketlens.sources.tables import read_table
 
@@ -48,3 +48,46 @@ def web_markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     rows = [(c, e, converted * e / total if total else 0.0) for c, e in sorted(effects.items())]
     return spark.createDataFrame(
         rows, "channel string, removal_effect double, attributed_conversions double")
+
+
+def last_touch(purchases: DataFrame, touches: DataFrame) -> DataFrame:
+    """Each purchase with the visitor's latest touch that is not after it.
+
+    Both have one row per ``user_pseudo_id`` and ``event_timestamp``; ``touches`` also has
+    ``campaign``. Adds ``campaign`` and ``touch_at``, NULL without an earlier touch.
+
+    Touches of the purchase's own day are found among that day's rows, and those of earlier
+    days from the last touch of each day. So a visitor with very many events is spread over
+    as many tasks as there are days.
+    """
+    touch = F.struct(F.col("event_timestamp").alias("at"), "campaign")
+    rows = purchases.withColumn("is_purchase", F.lit(True)).unionByName(
+        touches.select("user_pseudo_id", "event_timestamp", F.lit(False).alias("is_purchase"),
+                       touch.alias("touch")), allowMissingColumns=True).withColumn("day", event_date())
+    # At equal times a touch comes first.
+    that_day = Window.partitionBy("user_pseudo_id", "day").orderBy("event_timestamp", "is_purchase")
+    found = rows.withColumn("own", F.last("touch", ignorenulls=True).over(that_day))
+    days = rows.groupBy("user_pseudo_id", "day").agg(F.max("touch").alias("touch"))
+    earlier = Window.partitionBy("user_pseudo_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("user_pseudo_id", "day", F.last("touch", ignorenulls=True).over(earlier).alias("carried"))
+    best = F.coalesce("own", "carried")
+    return (found.where("is_purchase").join(days, ["user_pseudo_id", "day"])
+            .select(*purchases.columns, best["campaign"].alias("campaign"), best["at"].alias("touch_at")))
+
+
+def web_purchase_last_campaign(spark: SparkSession, root: str, lookback_days: int = 30) -> DataFrame:
+    """Credit each purchase to the last campaign that brought the visitor in the days before it."""
+    events = read_table(spark, root, "web_events")
+    by_time = ["user_pseudo_id", "event_timestamp"]
+    purchases = (events.where(F.col("event_name") == "purchase").groupBy(*by_time)
+                 .agg(F.max("ecommerce.purchase_revenue").alias("revenue")))
+    campaign = event_param("campaign", "string_value")
+    # Names in brackets, such as '(direct)' or '<Other>', stand for no campaign.
+    touches = (events.where(F.col("event_name") == "session_start").select(*by_time, campaign.alias("name"))
+               .where((F.col("name") != "") & ~F.col("name").startswith("(") & ~F.col("name").startswith("<"))
+               .groupBy(*by_time).agg(F.min(F.lower("name")).alias("campaign")))
+    recent = F.col("event_timestamp") - F.col("touch_at") <= lookback_days * 86_400_000_000
+    return last_touch(purchases, touches).select(
+        "user_pseudo_id", event_ts().alias("purchase_ts"), "revenue",
+        F.when(recent, F.col("campaign")).alias("campaign"),
+        F.when(recent, event_ts("touch_at")).alias("touch_ts"))

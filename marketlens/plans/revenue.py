@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numeric import ratio, ratio_decimal
 from marketlens.functions.text import trimmed
 from marketlens.operators import revenue as rv
-from marketlens.operators.ranking import top_k_per_group
+from marketlens.operators.ranking import global_row_number, top_k_per_group
 from marketlens.sources.tables import load, read_table
 
 CUTOFF = dt.date(2023, 1, 1)
@@ -382,3 +382,24 @@ def revenue_payments_quality(spark: SparkSession, root: str, cutoff: dt.date = C
     usr_out = stack(usr, "games_paid_users",
                     ["null_age", "null_language", "unnormalised_language", "never_paid"])
     return pay_out.unionByName(dup_out).unionByName(usr_out)
+
+
+def revenue_rfm_segments(spark: SparkSession, root: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Score every paying user from 1 to 5 by recency, frequency and amount of payments.
+
+    A score tells in which fifth of all users a value lies; equal values score alike.
+    """
+    payments = read_table(spark, root, "games_payments").where(F.col("payment_date") < F.lit(cutoff))
+    measures = {"recency_score": "last_payment_date", "frequency_score": "payments",
+                "revenue_score": "revenue"}
+    scored = payments.groupBy("user_id").agg(
+        F.max("payment_date").alias("last_payment_date"), F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.sum("revenue_amount_usd"), F.lit(0)).cast(MONEY).alias("revenue"))
+    users = scored.count()
+    for score, measure in measures.items():
+        # A value's first place in the order of all users tells how many lie below it.
+        places = global_row_number(scored.select(measure, "user_id"), [measure, "user_id"], "place")
+        below = places.groupBy(measure).agg((F.min("place") - 1).alias("below"))
+        scored = scored.join(below, measure).withColumn(
+            score, (1 + F.floor(F.col("below") * 5 / F.lit(users))).cast("int")).drop("below")
+    return scored.select("user_id", "last_payment_date", "payments", "revenue", *measures)

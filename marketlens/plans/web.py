@@ -370,16 +370,21 @@ def web_page_path_conversion(spark: SparkSession, root: str, start: str = "20200
     return g.withColumn("conversion", ratio("purchase_sessions", "sessions", 2, 100))
 
 
+def page_views(events: DataFrame) -> DataFrame:
+    """Page views of known sessions (``user_pseudo_id``, ``sid``) with time and page path."""
+    return (events.where(F.col("event_name") == "page_view")
+            .select("user_pseudo_id", session_id().alias("sid"), "event_timestamp",
+                    page_path(event_param("page_location", "string_value")).alias("page_path"))
+            .where(F.col("sid").isNotNull() & F.col("page_path").isNotNull()))
+
+
 def web_page_flow(spark: SparkSession, root: str) -> DataFrame:
     """Where visitors go next from each page, and how often they leave there.
 
     Successive views of one page are one visit; a visit without a next page is
     the session's last.
     """
-    views = (_events(spark, root).where(F.col("event_name") == "page_view")
-             .select("user_pseudo_id", session_id().alias("sid"), "event_timestamp",
-                     page_path(event_param("page_location", "string_value")).alias("page_path"))
-             .where(F.col("sid").isNotNull() & F.col("page_path").isNotNull()))
+    views = page_views(_events(spark, root))
     order = Window.partitionBy("user_pseudo_id", "sid").orderBy("event_timestamp", "page_path")
     visits = (views.withColumn("_before", F.lag("page_path").over(order))
               .where(~F.col("page_path").eqNullSafe(F.col("_before")))

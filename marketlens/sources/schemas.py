@@ -1,4 +1,4 @@
-"""Declared schemas of the seven input tables.
+"""Declared schemas of the input tables.
 
 Reading with a declared schema (instead of inferring it) keeps types stable
 across files, lets the Parquet reader prune nested fields, and makes a file
@@ -33,6 +33,8 @@ DDL = {
         "user_id BIGINT, game_name STRING, payment_date DATE, "
         "revenue_amount_usd DECIMAL(18,2)"),
     "games_paid_users": "user_id BIGINT, age INT, language STRING",
+    "campaign_plan": ("plan_line_id BIGINT, plan_month DATE, campaign STRING, "
+                      "planned_spend BIGINT"),
 }
 
 # Schemas as DDL strings; ``DataFrameReader.schema`` parses them in the JVM.

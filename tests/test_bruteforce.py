@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.events import session_key
 from marketlens.functions.urls import utm_campaign
 from marketlens.operators.markov import CHANNEL, path_transitions, removal_effects
-from marketlens.plans import ads, attribution, web
+from marketlens.plans import ads, attribution, revenue, web
 from marketlens.sources.schemas import AD_MEASURES
 from marketlens.sources.tables import load, read_table
 
@@ -166,3 +166,17 @@ def test_inactivity_sessions_do_not_depend_on_bucket_width(spark, sf001):
     for minutes in (7, 1440):
         check_against_sql(web.inactivity_sessions(events, 30, bucket_minutes=minutes),
                           web_sql.WEB_INACTIVITY_SESSIONS, sf001)
+
+
+def test_user_scores_match_counting(spark, sf001):
+    got = {r.user_id: r for r in revenue.revenue_rfm_segments(spark, sf001).collect()}
+    payments = defaultdict(list)
+    for r in read_table(spark, sf001, "games_payments").where("payment_date < '2023-01-01'").collect():
+        payments[r.user_id].append(r)
+    values = {u: (max(r.payment_date for r in rows), len(rows), sum(r.revenue_amount_usd or 0 for r in rows))
+              for u, rows in payments.items()}
+    assert {u: tuple(r[1:4]) for u, r in got.items()} == values
+    for i in range(3):
+        for user, own in values.items():
+            below = sum(v[i] < own[i] for v in values.values())
+            assert got[user][4 + i] == 1 + 5 * below // len(values)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import deque
 from collections.abc import Iterable
 
 import numpy as np
@@ -12,6 +13,8 @@ import numpy as np
 REMEMBERED_WORDS = 1_000_000
 #: Words handed to the tokenizer as one text.
 WORDS_AT_ONCE = 500
+#: Batches whose words stay when room is made.
+RECENT_BATCHES = 8
 END_MARKS = ".,;:!?"
 
 
@@ -22,7 +25,7 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
 
 
 class _Encoder:
-    """Encodes the words of texts, and keeps the ids of those that occur again.
+    """Encodes the words of texts, and remembers the ids of the latest ones.
 
     A subclass says how to cut texts into words whose ids, put in a row, are the text's.
     """
@@ -36,21 +39,20 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
-        self.again: set[str] = set()
+        self.recent: deque[set[str]] = deque(maxlen=RECENT_BATCHES)
 
     def _coded(self, words: list[str]) -> Iterable[bytes]:
         raise NotImplementedError
 
-    def _learn(self, split: list[list[str]]) -> None:
-        words = set().union(*split)
-        new = words.difference(self.known)
-        self.again |= words - new
+    def _learn(self, words: set[str], new: set[str]) -> None:
+        """Encode ``new``, those of a batch's ``words`` that aren't known."""
         if len(self.known) + len(new) > self.remembered:
-            # Most words occur once in a corpus; room is made by forgetting those.
-            kept = self.again if len(self.again) <= self.remembered // 2 else words
+            # Most words occur once in a corpus; the frequent ones are among the latest.
+            kept = words.union(*self.recent)
+            if len(kept) > self.remembered // 2:
+                kept = words
             self.known = {w: self.known[w] for w in kept if w in self.known}
-            self.again = set()
-            new = words.difference(self.known)
+        self.recent.append(words)
         # Marks that end a word after a letter have ids of their own, so the word is looked
         # up without them. (A letter outside Latin-1 may change into one with an accent apart.)
         ended = {}
@@ -87,7 +89,8 @@ class WordEncoder(_Encoder):
         """Per text its ids as little-endian unsigned 32-bit numbers."""
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
                  for t in texts]
-        self._learn(split)
+        words = set().union(*split)
+        self._learn(words, words.difference(self.known))
         return self._joined(split)
 
 
@@ -134,11 +137,14 @@ class SpacedEncoder(_Encoder):
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
         split = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
-        odd = {w for w in set().union(*split).difference(self.known) if not self._plain(w)}
-        if odd:
+        words = set().union(*split)
+        new = words.difference(self.known)
+        if odd := {w for w in new if not self._plain(w)}:
             split = [words if odd.isdisjoint(words)
                      else [" \n", *(self._inside + w for w in self._BEFORE_SPACE.split(t))]
                      for t, words in zip(texts, split)]
-        self._learn(split)
+            words = set().union(*split)
+            new = words.difference(self.known)
+        self._learn(words, new)
         first = self.line_end.nbytes  # each text was given a line end to begin with
         return [ids[first:] for ids in self._joined(split)]

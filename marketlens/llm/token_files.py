@@ -26,7 +26,7 @@ END_OF_DOCUMENT = 0
 #: ``start`` counts the ids before a document in its part; parts follow each other.
 FILE_SCHEMA = "part int, doc_id long, start long, n_tokens int, ids array<int>"
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "none",  # ids in few bits hardly shrink further
     "orc.stripe.size": str(32 << 20),
     "orc.row.index.stride": "1000",
     "orc.bloom.filter.columns": "doc_id",

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 import numpy as np
 
 #: Encoded words that a worker keeps at most.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 #: Words handed to the tokenizer as one text.
 WORDS_AT_ONCE = 500
 #: Batches whose words stay when room is made.

@@ -26,7 +26,7 @@ END_OF_DOCUMENT = 0
 #: ``start`` counts the ids before a document in its part; parts follow each other.
 FILE_SCHEMA = "part int, doc_id long, start long, n_tokens int, ids array<int>"
 ORC_OPTIONS = {
-    "compression": "none",  # ids in few bits hardly shrink further
+    "compression": "zstd",
     "orc.stripe.size": str(32 << 20),
     "orc.row.index.stride": "1000",
     "orc.bloom.filter.columns": "doc_id",
@@ -63,9 +63,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str,
                 ["doc_id", "start", "n_tokens", "ids"])
             written += int(ends[-1])
 
-    mix = F.xxhash64("text")  # spreads rows that share an id
+    size = F.octet_length("text")  # spreads rows that share an id
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")
-               .repartitionByRange("doc_id", mix).sortWithinPartitions("doc_id", mix))
+               .repartitionByRange("doc_id", size).sortWithinPartitions("doc_id", size))
     coded = ordered.mapInArrow(encode, "doc_id long, start long, n_tokens int, ids array<int>")
     (coded.select(F.spark_partition_id().alias("part"), "*")
      .write.options(**ORC_OPTIONS).orc(path))

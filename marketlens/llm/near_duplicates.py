@@ -4,11 +4,12 @@ Every shingle of a document owns a region as wide as its weight. Hashed darts la
 on it at random ranks, each on one coordinate of the signature; the earliest dart
 per coordinate is the document's. Two documents share a coordinate with a
 probability equal to their weighted Jaccard similarity, and a signature costs one
-number per shingle and a few hundred darts, not shingles times coordinates.
+number per shingle and a few hundred darts, not shingles times coordinates. A
+shingle weighs as much as the text repeats it.
 
 Documents that share a band of coordinates are candidates. In each such bucket all
 members are compared with one centre, the member with most company, by the exact
-similarity of their shingle sets. Where that leaves several classes in a bucket, their
+weighted similarity of their shingles. Where that leaves several classes in a bucket, their
 members are compared in blocks of bounded size.
 """
 
@@ -28,8 +29,12 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 #: With no more candidate pairs than so many for each document, centres would save nothing.
 PAIRS_PER_DOCUMENT = 4
-#: Members of a bucket in a block, of which a task holds two.
-BLOCK_MEMBERS = 512
+#: Members of a bucket in a block, of which a task holds two, and their shingles (4 bytes each).
+BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 1 << 22
+#: A bucket is crowded if it holds more than this part of all members; so few buckets are.
+CROWDED_PART = 1 / 2000
+#: Members compared with one copy of their centre.
+COPY_MEMBERS = 4096
 _STEP = np.uint64(0xD1342543DE82EF95)
 _SKETCH_SCHEMA = "doc_id long, content binary, bands array<long>, size int, shingles binary"
 
@@ -78,15 +83,23 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray
 
 
 def _sketch(texts: list[str]) -> dict[str, list]:
-    """Per text: a digest of its shingle set, its bands, and the set itself."""
+    """Per text: a digest of its shingles, its bands, and a set that stands for them.
+
+    The set holds one number for each occurrence of a shingle, its first, second and so
+    on, so the Jaccard similarity of two sets is that of the shingles weighted by count.
+    """
     shingles, owner = shingle_hashes(*word_hashes(texts))
     order = np.lexsort((shingles, owner))
     shingles, owner = shingles[order], owner[order]
     fresh = np.ones(len(shingles), bool)
     fresh[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
-    shingles, owner = shingles[fresh], owner[fresh]
+    firsts = np.flatnonzero(fresh)
+    counts = np.diff(firsts, append=len(shingles))
     n = len(texts)
-    signature = dart_signatures(shingles, np.ones(len(shingles)), owner, n, BANDS * ROWS)
+    signature = dart_signatures(shingles[firsts], counts.astype(float), owner[firsts], n,
+                                BANDS * ROWS)
+    nth = np.arange(len(shingles)) - np.repeat(firsts, counts)
+    shingles = np.where(nth > 0, mixed(shingles + nth.astype(np.uint64) * _STEP), shingles)
     bands = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for i in range(ROWS):
         bands = mixed(bands) + signature[:, i::ROWS]
@@ -116,8 +129,23 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, _SKETCH_SCHEMA)
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs whose shingle sets have a Jaccard similarity of at least ``least``."""
+def _by_bucket(members: DataFrame, facts: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``members`` with the columns of their bucket in ``facts``; those without one go.
+
+    Members of the ``crowded`` buckets, of which there are few, stay where they are; only
+    the others are dealt out by bucket.
+    """
+    crowded = F.broadcast(crowded)
+    return (members.join(crowded, "bucket", "left_anti").join(facts, "bucket").unionByName(
+        members.join(F.broadcast(facts.join(crowded, "bucket", "left_semi")), "bucket")))
+
+
+def _alike(members: DataFrame, centres: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links from members to the centre of their bucket, where they are similar enough.
+
+    A centre's shingles are copied for every so many members, so the members of a large
+    class spread over many tasks.
+    """
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -130,20 +158,27 @@ def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             found.append(common >= least * (len(both) - common))
         return pd.Series(found, dtype=bool)
 
-    joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_x")), "a")
-              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_y")), "b"))
-    return joined.where(alike("_x", "_y")).select("a", "b")
+    copies = (F.col("c.crowd") / COPY_MEMBERS).cast("long") + 1
+    spokes = members.select("node", F.col("c.node").alias("centre"),
+                            F.pmod(F.xxhash64("node"), copies).alias("copy")).distinct()
+    hubs = (centres.select(F.col("c.node").alias("node"), copies.alias("copies")).distinct()
+            .join(sets, "node")
+            .select(F.col("node").alias("centre"), F.col("shingles").alias("_y"),
+                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy")))
+    return (spokes.join(sets, "node").join(hubs, ["centre", "copy"]).where(alike("shingles", "_y"))
+            .select(F.col("node").alias("a"), F.col("centre").alias("b")))
 
 
-def _compared(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+def _compared(members: DataFrame, sets: DataFrame, crowded: DataFrame, least: float) -> DataFrame:
     """Links between members of different classes (``root``) that share a bucket.
 
     A bucket is dealt into blocks of bounded size, and every two blocks meet in a task that
-    holds each member's shingle set once; only links leave it.
+    holds each member's shingles once. Only links leave it that join two classes anew.
     """
-    company = members.groupBy("bucket").agg(F.count("*").alias("n"))
-    blocks = (F.col("n") / BLOCK_MEMBERS).cast("long") + 1
-    dealt = (members.join(company, "bucket").withColumn("blocks", blocks)
+    company = members.groupBy("bucket").agg(
+        (F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("size") / BLOCK_SHINGLES).cast("long") + 1)
+        .alias("blocks"))
+    dealt = (_by_bucket(members, company, crowded)
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("bucket", "node", "root", "block", F.least("block", "other").alias("low"),
@@ -153,7 +188,7 @@ def _compared(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
         size = group["shingles"].map(len).to_numpy() // 4
         order = np.argsort(size, kind="stable")
         group, size = group.iloc[order], size[order]
-        node, root = group["node"].to_numpy(), group["root"].to_numpy()
+        node, root = group["node"].to_numpy(), group["root"].to_numpy(copy=True)
         block, across = group["block"].to_numpy(), group["low"].iloc[0] != group["high"].iloc[0]
         _, code = np.unique(np.frombuffer(b"".join(group["shingles"]), "<u4"), return_inverse=True)
         starts = np.concatenate([[0], np.cumsum(size)])
@@ -172,7 +207,10 @@ def _compared(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             later = slice(i + 1, end)
             alike = ((common >= least * (size[i] + size[later] - common)) & (root[later] != root[i])
                      & ((block[later] != block[i]) | (not across)))
-            found += [(node[i], other) for other in node[later][alike]]
+            if alike.any():
+                joined, first = np.unique(root[later][alike], return_index=True)
+                found += [(node[i], other) for other in node[later][alike][first]]
+                root[np.isin(root, joined)] = root[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return dealt.join(sets, "node").groupBy("bucket", "low", "high").applyInPandas(
@@ -187,8 +225,11 @@ def _links(sketched: DataFrame, similarity: float) -> DataFrame:
              .select(F.col("n.doc_id").alias("node"), "n.bands", "n.size").where("node is not null"))
     nodes = stored(nodes, "nodes")
     members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    company = members.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
-    members = stored(members.join(company, "bucket"), "members")
+    company = stored(members.groupBy("bucket").agg(F.count("*").alias("company"))
+                     .where("company > 1"), "buckets")
+    count = nodes.count()
+    crowded = company.where(F.col("company") > CROWDED_PART * BANDS * count).select("bucket")
+    members = stored(_by_bucket(members, company, crowded), "members")
     crowd = members.groupBy("node").agg(F.sum("company").alias("crowd"))
     sets = stored(sketched.join(crowd, F.col("doc_id") == F.col("node"), "left_semi")
                   .select(F.col("doc_id").alias("node"), "shingles")
@@ -198,27 +239,27 @@ def _links(sketched: DataFrame, similarity: float) -> DataFrame:
     links = None
     # Pairs of members; where they are many, most are of large classes around one text.
     pairs = members.agg(F.sum(F.col("company") - 1) / 2).first()[0] or 0
-    if pairs > PAIRS_PER_DOCUMENT * nodes.count():
-        centres = pending.groupBy("bucket").agg(F.max(F.struct("crowd", "node", "size")).alias("c"))
+    if pairs > PAIRS_PER_DOCUMENT * count:
+        centres = stored(pending.groupBy("bucket").agg(
+            F.max(F.struct("crowd", "node", "size")).alias("c")), "centres")
         near = F.least("size", "c.size") >= similarity * F.greatest("size", "c.size") - 1
-        spokes = (pending.join(centres, "bucket").where(near & (F.col("node") != F.col("c.node")))
-                  .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")))
-        roots = components(_alike(spokes.distinct(), sets, similarity))
+        spokes = _by_bucket(pending, centres, crowded).where(near & (F.col("node") != F.col("c.node")))
+        roots = components(_alike(spokes, centres, sets, similarity))
         links = stored(roots.select(F.col("node").alias("a"), F.col("root").alias("b")), "links")
         pending = (pending.drop("root").join(roots, "node", "left")
                    .withColumn("root", F.coalesce("root", "node")))
         mixed_buckets = pending.groupBy("bucket").agg(
             F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        pending = stored(pending.join(mixed_buckets.select("bucket"), "bucket", "left_semi"), "members")
-    found = _compared(pending.select("bucket", "node", "root"), sets, similarity)
+        pending = stored(_by_bucket(pending, mixed_buckets.select("bucket"), crowded), "members")
+    found = _compared(pending.select("bucket", "node", "root", "size"), sets, crowded, similarity)
     return found if links is None else links.union(found)
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of every document: its near-duplicates, and theirs in turn.
 
-    ``docs`` needs ``doc_id`` and ``text``. Documents are linked when the sets of
-    their shingles of five words have a Jaccard similarity of at least
+    ``docs`` needs ``doc_id`` and ``text``. Documents are linked when their shingles
+    of five words, each weighted by its count, have a Jaccard similarity of at least
     ``similarity``; case and punctuation don't count. Returns one row per row of
     ``docs`` with ``doc_id`` and ``class_id``, the smallest doc_id of the class.
     Texts without a word, null ones too, are duplicates of each other. A row without

@@ -12,6 +12,7 @@ Only DataFrame functions run here; no Python code touches a row.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -114,6 +115,43 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     return addressed.join(findings, content, "left").drop(content)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _kept(text: Column, spans: Column) -> Column:
+    """The parts of ``text`` before each span that no earlier span reaches, in order.
+
+    Spans are taken in groups, as many as each group has members, and a group looks
+    only at its own part of the text. So the work for n spans grows with n times its
+    root, not with its square.
+    """
+    step = F.ceil(F.sqrt(F.size(spans))).cast("int")
+    groups = F.transform(F.sequence(F.lit(1), F.size(spans), step),
+                         lambda first: F.slice(spans, first, step))
+
+    def furthest(some: Column) -> Column:
+        return F.coalesce(F.array_max(some), F.lit(0).cast("long"))
+
+    def in_group(group: Column, since: Column, part: Column) -> Column:
+        return F.transform(group, lambda span, i: _bound(
+            F.greatest(since, furthest(F.slice(group["stop"], 1, i))),
+            lambda reached: F.when(span["start"] >= reached, F.substring(
+                part, (reached - since + 1).cast("int"), (span["start"] - reached).cast("int")))))
+
+    def of_group(group: Column, since: Column) -> Column:
+        part = F.substring(text, (since + 1).cast("int"),
+                           (F.element_at(group, -1)["start"] - since).cast("int"))
+        return _bound(part, lambda bound: in_group(group, since, bound))
+
+    pieces = _bound(groups, lambda gs: _bound(
+        F.transform(gs, lambda g: F.array_max(g["stop"])),
+        lambda stops: F.flatten(F.transform(gs, lambda g, i: _bound(
+            furthest(F.slice(stops, 1, i)), lambda since: of_group(g, since))))))
+    return F.filter(pieces, lambda piece: piece.isNotNull())
+
+
 def redact_secrets(scanned: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``scanned`` rows with every span of ``text`` replaced by ``mark``.
 
@@ -121,17 +159,8 @@ def redact_secrets(scanned: DataFrame, mark: str = "[secret]") -> DataFrame:
     unchanged, null included; ``spans`` still refers to the text scanned.
     """
     spans, text = F.col("spans"), F.col("text")
-    # Text kept before span i: from the furthest end of earlier spans to its start.
-    before = F.transform(spans, lambda s, i: F.struct(
-        F.coalesce(F.array_max(F.transform(F.slice(spans, 1, i), lambda p: p["stop"])),
-                   F.lit(0)).alias("since"), s["start"].alias("start")))
-    pieces = F.transform(
-        F.filter(before, lambda b: (b["start"] >= b["since"])),
-        lambda b: F.substring(text, (b["since"] + 1).cast("int"),
-                              (b["start"] - b["since"]).cast("int")))
-    last = F.array_max(F.transform(spans, lambda s: s["stop"]))
-    rest = F.substring(text, (last + 1).cast("int"), F.length(text))
-    clean = F.concat(F.array_join(pieces, mark), F.lit(mark), rest)
+    rest = F.substring(text, (F.array_max(spans["stop"]) + 1).cast("int"), F.length(text))
+    clean = F.concat(F.array_join(_kept(text, spans), mark), F.lit(mark), rest)
     return scanned.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from marketlens.llm.words import shingle_hashes, word_hashes
 
 def shingles(text):
     words = re.findall(r"[0-9a-z\u0080-\U0010ffff]+", (text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)) if words)
 
 
 def brute_force(texts, least=0.8):
@@ -25,8 +26,8 @@ def brute_force(texts, least=0.8):
         return i
     for i in range(len(texts)):
         for j in range(i):
-            union = len(sets[i] | sets[j])
-            if (not union) or len(sets[i] & sets[j]) >= least * union:
+            union = (sets[i] | sets[j]).total()
+            if (not union) or (sets[i] & sets[j]).total() >= least * union:
                 a, b = find(i), find(j)
                 root[max(a, b)] = min(a, b)
     return {i: find(i) for i in range(len(texts))}
@@ -38,7 +39,7 @@ def edited(rng, words, share):
 
 def made_texts():
     rng = random.Random(5)
-    texts = [None, "", "...", "two words", "Two, words!", "é ü", "word " * 3000]
+    texts = [None, "", "...", "two words", "Two, words!", "é ü", "word " * 3000, "word " * 2900, "word " * 900]
     for family in range(12):
         base = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([30, 120, 900]))]
         texts += [" ".join(base), " ".join(base).upper()]
@@ -62,6 +63,17 @@ def test_classes_equal_brute_force(spark, monkeypatch, pairs_per_document, membe
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_blocks_are_bounded_by_shingles_and_crowded_buckets_keep_every_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 900)
+    monkeypatch.setattr(near_duplicates, "COPY_MEMBERS", 40)
+    for crowded_part in (1e-9, 1.0):
+        monkeypatch.setattr(near_duplicates, "CROWDED_PART", crowded_part)
+        texts = made_texts()
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()}
+        assert got == brute_force(texts)
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "other"), (2, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -33,8 +33,6 @@ PAIRS_PER_DOCUMENT = 4
 BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 1 << 22
 #: A bucket is crowded if it holds more than this part of all members; so few buckets are.
 CROWDED_PART = 1 / 2000
-#: Members compared with one copy of their centre.
-COPY_MEMBERS = 4096
 _STEP = np.uint64(0xD1342543DE82EF95)
 _SKETCH_SCHEMA = "doc_id long, content binary, bands array<long>, size int, shingles binary"
 
@@ -140,12 +138,8 @@ def _by_bucket(members: DataFrame, facts: DataFrame, crowded: DataFrame) -> Data
         members.join(F.broadcast(facts.join(crowded, "bucket", "left_semi")), "bucket")))
 
 
-def _alike(members: DataFrame, centres: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Links from members to the centre of their bucket, where they are similar enough.
-
-    A centre's shingles are copied for every so many members, so the members of a large
-    class spread over many tasks.
-    """
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs whose shingles have a weighted Jaccard similarity of at least ``least``."""
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -158,15 +152,9 @@ def _alike(members: DataFrame, centres: DataFrame, sets: DataFrame, least: float
             found.append(common >= least * (len(both) - common))
         return pd.Series(found, dtype=bool)
 
-    copies = (F.col("c.crowd") / COPY_MEMBERS).cast("long") + 1
-    spokes = members.select("node", F.col("c.node").alias("centre"),
-                            F.pmod(F.xxhash64("node"), copies).alias("copy")).distinct()
-    hubs = (centres.select(F.col("c.node").alias("node"), copies.alias("copies")).distinct()
-            .join(sets, "node")
-            .select(F.col("node").alias("centre"), F.col("shingles").alias("_y"),
-                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy")))
-    return (spokes.join(sets, "node").join(hubs, ["centre", "copy"]).where(alike("shingles", "_y"))
-            .select(F.col("node").alias("a"), F.col("centre").alias("b")))
+    joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_x")), "a")
+              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_y")), "b"))
+    return joined.where(alike("_x", "_y")).select("a", "b")
 
 
 def _compared(members: DataFrame, sets: DataFrame, crowded: DataFrame, least: float) -> DataFrame:
@@ -229,25 +217,29 @@ def _links(sketched: DataFrame, similarity: float) -> DataFrame:
                      .where("company > 1"), "buckets")
     count = nodes.count()
     crowded = company.where(F.col("company") > CROWDED_PART * BANDS * count).select("bucket")
-    members = stored(_by_bucket(members, company, crowded), "members")
-    crowd = members.groupBy("node").agg(F.sum("company").alias("crowd"))
-    sets = stored(sketched.join(crowd, F.col("doc_id") == F.col("node"), "left_semi")
+    # One row per node, with the at most BANDS buckets that it shares.
+    shared = stored(_by_bucket(members, company, crowded).groupBy("node").agg(
+        F.first("size").alias("size"), F.sum("company").alias("crowd"),
+        F.collect_list("bucket").alias("buckets")), "members")
+    sets = stored(sketched.join(shared, F.col("doc_id") == F.col("node"), "left_semi")
                   .select(F.col("doc_id").alias("node"), "shingles")
                   .dropDuplicates(["node"]), "shingles")
-    pending = stored(members.drop("company").join(crowd, "node")
-                     .withColumn("root", F.col("node")), "members")
+    pending = shared.select("node", "size", "crowd", F.explode("buckets").alias("bucket"),
+                            F.col("node").alias("root"))
     links = None
     # Pairs of members; where they are many, most are of large classes around one text.
-    pairs = members.agg(F.sum(F.col("company") - 1) / 2).first()[0] or 0
+    pairs = company.agg(F.sum(F.col("company") * (F.col("company") - 1.0)) / 2).first()[0] or 0
     if pairs > PAIRS_PER_DOCUMENT * count:
-        centres = stored(pending.groupBy("bucket").agg(
-            F.max(F.struct("crowd", "node", "size")).alias("c")), "centres")
+        centres = pending.groupBy("bucket").agg(F.max(F.struct("crowd", "node", "size")).alias("c"))
         near = F.least("size", "c.size") >= similarity * F.greatest("size", "c.size") - 1
-        spokes = _by_bucket(pending, centres, crowded).where(near & (F.col("node") != F.col("c.node")))
-        roots = components(_alike(spokes, centres, sets, similarity))
+        spokes = (_by_bucket(pending, centres, crowded)
+                  .where(near & (F.col("node") != F.col("c.node")))
+                  .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")))
+        roots = components(_alike(spokes.distinct(), sets, similarity))
         links = stored(roots.select(F.col("node").alias("a"), F.col("root").alias("b")), "links")
-        pending = (pending.drop("root").join(roots, "node", "left")
-                   .withColumn("root", F.coalesce("root", "node")))
+        pending = shared.join(roots, "node", "left").select(
+            "node", "size", F.coalesce("root", "node").alias("root"),
+            F.explode("buckets").alias("bucket"))
         mixed_buckets = pending.groupBy("bucket").agg(
             F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         pending = stored(_by_bucket(pending, mixed_buckets.select("bucket"), crowded), "members")

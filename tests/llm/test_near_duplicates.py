@@ -65,7 +65,6 @@ def test_classes_equal_brute_force(spark, monkeypatch, pairs_per_document, membe
 
 def test_blocks_are_bounded_by_shingles_and_crowded_buckets_keep_every_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 900)
-    monkeypatch.setattr(near_duplicates, "COPY_MEMBERS", 40)
     for crowded_part in (1e-9, 1.0):
         monkeypatch.setattr(near_duplicates, "CROWDED_PART", crowded_part)
         texts = made_texts()

@@ -33,6 +33,8 @@ PAIRS_PER_DOCUMENT = 4
 BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 1 << 22
 #: A bucket is crowded if it holds more than this part of all members; so few buckets are.
 CROWDED_PART = 1 / 2000
+#: Bits of the map of ids that spares most rows a shuffle; a task holds at most 8 MB of it.
+ID_BITS = 1 << 26
 _STEP = np.uint64(0xD1342543DE82EF95)
 _SKETCH_SCHEMA = "doc_id long, content binary, bands array<long>, size int, shingles binary"
 
@@ -138,6 +140,22 @@ def _by_bucket(members: DataFrame, facts: DataFrame, crowded: DataFrame) -> Data
         members.join(F.broadcast(facts.join(crowded, "bucket", "left_semi")), "bucket")))
 
 
+def _perhaps_among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is a ``node`` of ``nodes``, and a few others.
+
+    Every task gets a map of ``ID_BITS`` bits, in which the hashes of the nodes are set, so
+    other rows go before a join would shuffle them. The more nodes, the more others stay.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(ID_BITS)) + 1
+    parts = (nodes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return rows.join(F.broadcast(parts), (F.bitmap_bucket_number(place) == F.col("part"))
+                     & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs whose shingles have a weighted Jaccard similarity of at least ``least``."""
 
@@ -221,7 +239,7 @@ def _links(sketched: DataFrame, similarity: float) -> DataFrame:
     shared = stored(_by_bucket(members, company, crowded).groupBy("node").agg(
         F.first("size").alias("size"), F.sum("company").alias("crowd"),
         F.collect_list("bucket").alias("buckets")), "members")
-    sets = stored(sketched.join(shared, F.col("doc_id") == F.col("node"), "left_semi")
+    sets = stored(_perhaps_among(sketched, shared).join(shared, F.col("doc_id") == F.col("node"), "left_semi")
                   .select(F.col("doc_id").alias("node"), "shingles")
                   .dropDuplicates(["node"]), "shingles")
     pending = shared.select("node", "size", "crowd", F.explode("buckets").alias("bucket"),

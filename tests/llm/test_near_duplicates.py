@@ -73,6 +73,15 @@ def test_blocks_are_bounded_by_shingles_and_crowded_buckets_keep_every_link(spar
         assert got == brute_force(texts)
 
 
+def test_map_of_ids_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-5000, 5000).withColumnRenamed("id", "doc_id")
+    wanted = rows.where("doc_id % 7 = 0").withColumnRenamed("doc_id", "node")
+    got = {r.doc_id for r in near_duplicates._perhaps_among(rows, wanted).collect()}
+    expected = {i for i in range(-5000, 5000) if i % 7 == 0}
+    assert expected <= got and len(got) < len(expected) + 10
+    assert near_duplicates._perhaps_among(rows, wanted.limit(0)).count() == 0
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "other"), (2, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

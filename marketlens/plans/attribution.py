@@ -12,6 +12,8 @@ from marketlens.sources.tables import read_table
 NO_CHANNEL = "(none)"
 # Pairs of channels that follow each other; the matrix over them is solved on the driver.
 MAX_TRANSITIONS = 1_000_000
+# A square matrix of so many channels takes 200 MB, and solving it a few times that.
+MAX_CHANNELS = 5_000
 
 
 def session_channels(events: DataFrame) -> DataFrame:
@@ -35,11 +37,15 @@ def session_channels(events: DataFrame) -> DataFrame:
 
 
 def web_markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
-    """Purchase credit per session channel from a first-order Markov chain, by removal effect."""
+    """Purchase credit per session channel from a first-order Markov chain, by removal effect.
+
+    Fails with a ValueError, before solving anything, where the channels are too many.
+    """
     sessions = session_channels(read_table(spark, root, "web_events"))
     transitions = path_transitions(sessions, "user_pseudo_id", ["ts", "session_key"])
     rows = transitions.limit(MAX_TRANSITIONS + 1).collect()
-    if len(rows) > MAX_TRANSITIONS:
+    # Every channel is left at least once: for the next one, or for the end of its path.
+    if len(rows) > MAX_TRANSITIONS or len({r["src"] for r in rows}) > MAX_CHANNELS + 1:
         raise ValueError("too many channels to attribute; group them first")
     counts = {(r["src"], r["dst"]): r["n"] for r in rows}
     converted = sum(n for (_, d), n in counts.items() if d == "conversion")

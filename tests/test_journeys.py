@@ -97,3 +97,12 @@ def test_visitors_of_ranges_are_close_to_exact(spark, scale, request, tmp_path):
     for key, r in got.items():
         exact = len(users[key])
         assert abs(r.approx_visitors - exact) <= max(2, 0.03 * exact) and r.events == events[key]
+
+
+def test_attribution_refuses_a_matrix_of_too_many_channels(spark, sf0001, monkeypatch):
+    channels = len(attribution.web_markov_channel_attribution(spark, sf0001).collect())
+    monkeypatch.setattr(attribution, "MAX_CHANNELS", channels)
+    assert attribution.web_markov_channel_attribution(spark, sf0001).count() == channels
+    monkeypatch.setattr(attribution, "MAX_CHANNELS", channels - 1)
+    with pytest.raises(ValueError, match="too many channels"):
+        attribution.web_markov_channel_attribution(spark, sf0001)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -39,20 +39,26 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
-        self.recent: deque[set[str]] = deque(maxlen=RECENT_BATCHES)
+        self.recent: deque[dict[str, bytes]] = deque(maxlen=RECENT_BATCHES)
 
     def _coded(self, words: list[str]) -> Iterable[bytes]:
         raise NotImplementedError
 
-    def _learn(self, words: set[str], new: set[str]) -> None:
-        """Encode ``new``, those of a batch's ``words`` that aren't known."""
+    def _look_up(self, split: list[list[str]]) -> tuple[dict[str, bytes | None], set[str]]:
+        """The ids of a batch's words, and which words aren't known."""
+        words = set().union(*split)
+        ids = dict(zip(words, map(self.known.get, words)))
+        return ids, {word for word, known in ids.items() if known is None}
+
+    def _learn(self, ids: dict[str, bytes | None], new: set[str]) -> None:
+        """Encode ``new``, the words that a batch's ``ids`` lack, and add them there."""
         if len(self.known) + len(new) > self.remembered:
             # Most words occur once in a corpus; the frequent ones are among the latest.
-            kept = words.union(*self.recent)
+            kept = set(ids).union(*self.recent)
             if len(kept) > self.remembered // 2:
-                kept = words
+                kept = ids
             self.known = {w: self.known[w] for w in kept if w in self.known}
-        self.recent.append(words)
+        self.recent.append(ids)
         # Marks that end a word after a letter have ids of their own, so the word is looked
         # up without them. (A letter outside Latin-1 may change into one with an accent apart.)
         ended = {}
@@ -64,9 +70,12 @@ class _Encoder:
         self.known.update(zip(fresh, self._coded(fresh), strict=True))
         for word, (stem, marks) in ended.items():
             self.known[word] = self.known[stem] + self.known[marks]
+        ids.update(zip(new, map(self.known.__getitem__, new)))
 
-    def _joined(self, split: list[list[str]]) -> list[bytes]:
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    @staticmethod
+    def _joined(split: list[list[str]], ids: dict[str, bytes]) -> list[bytes]:
+        # A batch's own words are few enough to stay in the processor's cache.
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
 class WordEncoder(_Encoder):
@@ -89,9 +98,9 @@ class WordEncoder(_Encoder):
         """Per text its ids as little-endian unsigned 32-bit numbers."""
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
                  for t in texts]
-        words = set().union(*split)
-        self._learn(words, words.difference(self.known))
-        return self._joined(split)
+        ids, new = self._look_up(split)
+        self._learn(ids, new)
+        return self._joined(split, ids)
 
 
 class SpacedEncoder(_Encoder):
@@ -111,8 +120,36 @@ class SpacedEncoder(_Encoder):
         super().__init__(tokenizer_json, remembered)
         self.mark, = self.tokenizer.encode(self._MARK, add_special_tokens=False).ids
         self.line_end = np.array(self.tokenizer.encode("\n", add_special_tokens=False).ids, "<u4")
+        from tokenizers.pre_tokenizers import ByteLevel
+        cut = self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        #: Whether a blank and letters always reach the tokenizer's model in one piece.
+        self.whole = (self.tokenizer.normalizer is None and isinstance(cut, ByteLevel)
+                      and not cut.add_prefix_space
+                      and not any(self._letters(t.content.strip()) for t in added))
+        spelt = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.blank = spelt(" ")[0][0]
+        self.accented = {c: spelt(c)[0][0] for c in map(chr, range(128, 256))}
+        size = self.tokenizer.get_vocab_size()
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(size)]
 
     def _coded(self, words: list[str]) -> Iterable[bytes]:
+        if not self.whole:
+            yield from self._cut(words)
+            return
+        # The model alone takes half the time of the tokenizer, which looks for pieces first.
+        tokenize, blank, id_bytes = self.tokenizer.model.tokenize, self.blank, self.id_bytes
+        whole = list(map(self._letters, words))
+        others = self._cut([w for w, letters in zip(words, whole) if not letters])
+        for word, letters in zip(words, whole):
+            if letters:
+                spelt = word if word.isascii() else "".join(
+                    [self.accented.get(c, c) for c in word])
+                yield b"".join([id_bytes[t.id] for t in tokenize(blank + spelt)])
+            else:
+                yield next(others)
+
+    def _cut(self, words: list[str]) -> Iterator[bytes]:
         for i in range(0, len(words), WORDS_AT_ONCE):
             part = words[i:i + WORDS_AT_ONCE]
             if any(w[0] == " " for w in part):
@@ -129,6 +166,11 @@ class SpacedEncoder(_Encoder):
                 yield ids[since:end]
                 since = end + 4
 
+    @staticmethod
+    def _letters(word: str) -> bool:
+        """Whether the word has letters of Latin-1 only."""
+        return word.isalpha() and (word.isascii() or max(word) <= "\xff")
+
     @staticmethod
     def _plain(word: str) -> bool:
         body = word[1:] if word[:1] == "\n" else word
@@ -137,14 +179,12 @@ class SpacedEncoder(_Encoder):
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
         split = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
-        if odd := {w for w in new if not self._plain(w)}:
+        ids, new = self._look_up(split)
+        if odd := {w for w in new if not (w.isalpha() or self._plain(w))}:
             split = [words if odd.isdisjoint(words)
                      else [" \n", *(self._inside + w for w in self._BEFORE_SPACE.split(t))]
                      for t, words in zip(texts, split)]
-            words = set().union(*split)
-            new = words.difference(self.known)
-        self._learn(words, new)
+            ids, new = self._look_up(split)
+        self._learn(ids, new)
         first = self.line_end.nbytes  # each text was given a line end to begin with
-        return [ids[first:] for ids in self._joined(split)]
+        return [coded[first:] for coded in self._joined(split, ids)]

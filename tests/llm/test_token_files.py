@@ -31,6 +31,25 @@ def test_remembered_words_give_the_tokenizer_s_ids(kind, name):
                 text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_of_letters_go_straight_to_the_model(monkeypatch):
+    encoder = SpacedEncoder(read_tokenizer(name=BYTE_LEVEL))
+    handed, cut = [], encoder._cut
+    monkeypatch.setattr(encoder, "_cut", lambda words: cut(handed.extend(words) or words))
+    text = "Some words, " + " ".join(f"x{chr(i)}y" for i in range(192, 256)) + " ªµº end. b2"
+    ids, = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(
+        text, add_special_tokens=False).ids
+    assert not {"words", "xéy", "ªµº", "end"} & set(handed) and "b2" in handed
+
+
+def test_added_tokens_of_letters_are_found_inside_words():
+    added = Tokenizer.from_str(read_tokenizer(name=BYTE_LEVEL))
+    added.add_tokens(["ord"])
+    encoder, text = SpacedEncoder(added.to_str()), "a word in order"
+    ids, = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == added.encode(text, add_special_tokens=False).ids
+
+
 def test_ids_come_back_in_the_order_of_documents(spark, tmp_path):
     rows = [(7 * i % 11 + 100, t, "other", 1) for i, t in enumerate(TEXTS)] + [(None, "no id", "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, start int")
